@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from dumpwright.functions.epoch import epoch_timestamp
 from dumpwright.functions.records import bool_field, field, int_field, parent_id_text, string_field
 
-_REC = F.col("rec")
+
+def _rec() -> Column:
+    return F.col("rec")
 
 
 def _ts(name: str) -> Column:
-    return epoch_timestamp(field(_REC, name)).alias(name)
+    return epoch_timestamp(field(_rec(), name)).alias(name)
 
 
 def _s(name: str) -> Column:
-    return string_field(_REC, name).alias(name)
+    return string_field(_rec(), name).alias(name)
 
 
 def submission_columns() -> list[Column]:
@@ -27,11 +29,11 @@ def submission_columns() -> list[Column]:
     """
     return [
         _s("author"), _ts("created_utc"),
-        F.coalesce(string_field(_REC, "domain"), F.lit("")).alias("domain"),
-        _ts("edited"), _s("id"), bool_field(_REC, "is_self").alias("is_self"),
-        int_field(_REC, "num_comments", "int").alias("num_comments"), _s("permalink"),
-        _ts("retrieved_on"), int_field(_REC, "score", "bigint").alias("score"), _s("selftext"),
-        F.coalesce(bool_field(_REC, "stickied"), F.lit(False)).alias("stickied"), _s("subreddit"),
+        F.coalesce(string_field(_rec(), "domain"), F.lit("")).alias("domain"),
+        _ts("edited"), _s("id"), bool_field(_rec(), "is_self").alias("is_self"),
+        int_field(_rec(), "num_comments", "int").alias("num_comments"), _s("permalink"),
+        _ts("retrieved_on"), int_field(_rec(), "score", "bigint").alias("score"), _s("selftext"),
+        F.coalesce(bool_field(_rec(), "stickied"), F.lit(False)).alias("stickied"), _s("subreddit"),
         F.lit(None).cast("string").alias("subreddit_id"), _s("title"), _s("url"),
     ]
 
@@ -44,9 +46,9 @@ def comment_columns() -> list[Column]:
     """
     return [
         _s("author"), _s("body"), _ts("created_utc"), _ts("edited"), _s("id"), _s("link_id"),
-        parent_id_text(_REC).alias("parent_id"),
-        F.coalesce(string_field(_REC, "permalink"), F.lit("")).alias("permalink"),
-        _ts("retrieved_on"), int_field(_REC, "score", "int").alias("score"), _s("subreddit"),
+        parent_id_text(_rec()).alias("parent_id"),
+        F.coalesce(string_field(_rec(), "permalink"), F.lit("")).alias("permalink"),
+        _ts("retrieved_on"), int_field(_rec(), "score", "int").alias("score"), _s("subreddit"),
     ]
 
 
@@ -82,6 +84,6 @@ def fill_defaults(records: DataFrame) -> DataFrame:
     """``path, line_no, domain, stickied`` with the defaults of absent or null values."""
     return records.select(
         "path", "line_no",
-        F.coalesce(string_field(_REC, "domain"), F.lit("")).alias("domain"),
-        F.coalesce(bool_field(_REC, "stickied"), F.lit(False)).alias("stickied"),
+        F.coalesce(string_field(_rec(), "domain"), F.lit("")).alias("domain"),
+        F.coalesce(bool_field(_rec(), "stickied"), F.lit(False)).alias("stickied"),
     )

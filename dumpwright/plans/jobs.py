@@ -450,3 +450,45 @@ def incremental_load_submissions(spark: SparkSession, d: str) -> DataFrame:
 def incremental_load_comments(spark: SparkSession, d: str) -> DataFrame:
     """Stored comments (declared layout) plus the first kept record of every new id."""
     return _incremental_job(spark, d, "comment")
+
+
+# ---------------------------------------------------------------- streaming
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_load_comment_lines(spark: SparkSession, d: str) -> DataFrame:
+    """comment_lines read as a file stream into the comments table, surviving restarts (checkpoint)."""
+    from dumpwright.streaming.loads import read_line_stream, stream_load_lines
+
+    targets = Targets(spark, run_folder(spark, "stream_load_comment_lines"))
+    _await(stream_load_lines(read_line_stream(spark, d, "comment"), "comment", _allowlist(spark, d), targets,
+                             f"{targets.root}/_checkpoint"))
+    return targets.for_kind("comment").read()
+
+
+def stream_load_submission_lines(spark: SparkSession, d: str) -> DataFrame:
+    """submission_lines read as a file stream into the submissions table, surviving restarts."""
+    from dumpwright.streaming.loads import read_line_stream, stream_load_lines
+
+    targets = Targets(spark, run_folder(spark, "stream_load_submission_lines"))
+    _await(stream_load_lines(read_line_stream(spark, d, "submission"), "submission", _allowlist(spark, d), targets,
+                             f"{targets.root}/_checkpoint"))
+    return targets.for_kind("submission").read()
+
+
+def stream_file_progress(spark: SparkSession, d: str) -> DataFrame:
+    """The progress ledger kept from both line tables read as one stream."""
+    from dumpwright.plans.ledger import Ledger
+    from dumpwright.streaming.loads import read_line_stream
+    from dumpwright.streaming.progress import ledger_with_gib
+    from dumpwright.streaming.progress import stream_file_progress as start
+
+    folder = run_folder(spark, "stream_file_progress")
+    ledger = Ledger(spark, f"{folder}/ledger")
+    lines = read_line_stream(spark, d, "comment").unionByName(read_line_stream(spark, d, "submission"))
+    _await(start(lines, ledger, f"{folder}/_checkpoint"))
+    return ledger_with_gib(ledger)

@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool, int, int]]:
     """Entries of a folder: (name, is_dir, length, modification time in ms); [] when missing."""
     fs, p = _fs_and_path(spark, path)
