@@ -39,6 +39,7 @@ _LONE_SURROGATE = (
     r"(?<!\\)(?:\\\\)*\\u[dD][89abAB][0-9a-fA-F]{2}(?!\\u[dD][c-fC-F][0-9a-fA-F]{2})"
     r"|(?<!\\)(?:\\\\)*(?<!\\u[dD][89abAB][0-9a-fA-F]{2})\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 )
+_SURROGATE_ESCAPE = r"\\u[dD][89a-fA-F]"
 _EOL_MARK = "eol"
 
 PARSED_COLUMNS = ["path", "line_no", "line", "rec", "findings", "valid"]
@@ -146,6 +147,20 @@ def _findings(rec: Column, schema: S.RecordSchema, allow_unknown: bool) -> Colum
     return F.concat(missing, type_findings)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the input has fewer partitions than cores.
+
+    One archive, or one small table file, is a single partition; validation is
+    the costly per-line step, so a few large inputs are spread round-robin
+    first.  Inputs with enough partitions (the normal case at scale) are left
+    as they are, with no shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def parse_records(
     lines: DataFrame,
     kind: str,
@@ -162,6 +177,7 @@ def parse_records(
     """
     schema = S.RECORD_SCHEMAS[kind]
     spark = lines.sparkSession
+    lines = spread(lines)
     text = strip_leading_nuls(F.col("line"))
     has_utf8_flag = "utf8_valid" in lines.columns
     base = lines.select(
@@ -183,7 +199,8 @@ def parse_records(
                 F.when(no_top_level_repeat, F.try_parse_json(_wrapped(F.col("_text")))),
             ),
         )
-    lone_surrogate = F.col("_text").contains("\\u") & F.col("_text").rlike(_LONE_SURROGATE)
+    # The full check looks behind every escape; the cheap guard skips lines without surrogate escapes.
+    lone_surrogate = F.col("_text").rlike(_SURROGATE_ESCAPE) & F.col("_text").rlike(_LONE_SURROGATE)
     recs = barrier(both.select(
         "path", "line_no", "line",
         F.when(F.col("_utf8") & ~F.coalesce(lone_surrogate, F.lit(False)), _object_of(F.col("_parsed")))
