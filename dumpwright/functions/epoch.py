@@ -46,9 +46,12 @@ def epoch_seconds(v: Column) -> Column:
     )
 
 
-def epoch_seconds_in_range(v: Column, lo: int, hi: int) -> Column:
-    """False when a raw timestamp converts to seconds outside [lo, hi]; NULL-safe true otherwise."""
-    t = variant_type(v)
+def epoch_seconds_in_range(v: Column, lo: int, hi: int, t: Column | None = None) -> Column:
+    """False when a raw timestamp converts to seconds outside [lo, hi]; NULL-safe true otherwise.
+
+    ``t`` is the variant type of ``v`` when the caller has it already.
+    """
+    t = variant_type(v) if t is None else t
     s = v.cast("string")
     string_secs = F.when(s.rlike(_SIGNED_DIGITS), s.try_cast("bigint"))
     num = _truncated(_number_as_double(v))

@@ -108,7 +108,7 @@ def _type_reason(x: Column, t: Column, v: Column, allow_unknown: bool) -> Column
               .otherwise(F.lit(S.OUT_OF_RANGE)))
         .when(ints, F.lit(S.WRONG_TYPE))
         .when(x.isin("ts", "tsc") & ~ts_type_ok, F.lit(S.WRONG_TYPE))
-        .when((x == "tsc") & ~epoch_seconds_in_range(v, S.MIN_EPOCH_SECONDS, S.MAX_EPOCH_SECONDS),
+        .when((x == "tsc") & ~epoch_seconds_in_range(v, S.MIN_EPOCH_SECONDS, S.MAX_EPOCH_SECONDS, t),
               F.lit(S.OUT_OF_RANGE))
     )
 
