@@ -64,8 +64,15 @@ def epoch_seconds_in_range(v: Column, lo: int, hi: int, t: Column | None = None)
 
 
 def epoch_timestamp(v: Column) -> Column:
-    """UTC timestamp of whole seconds for a validated raw timestamp variant."""
-    return F.timestamp_seconds(epoch_seconds(v))
+    """UTC timestamp of whole seconds for a validated raw timestamp variant.
+
+    Values outside the calendar range (which validation rejects) give NULL
+    instead of an overflow error.
+    """
+    from dumpwright.schemas import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
+
+    secs = epoch_seconds(v)
+    return F.when(secs.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(secs))
 
 
 def epoch_seconds_unsigned(v: Column) -> Column:

@@ -26,7 +26,7 @@ def bool_field(rec: Column, name: str) -> Column:
 
 def int_field(rec: Column, name: str, sql_type: str) -> Column:
     v = field(rec, name)
-    return F.when(variant_type(v) == "BIGINT", F.try_variant_get(v, "$", "bigint").cast(sql_type))
+    return F.when(variant_type(v) == "BIGINT", F.try_variant_get(v, "$", "bigint").try_cast(sql_type))
 
 
 def parent_id_text(rec: Column, name: str = "parent_id") -> Column:
