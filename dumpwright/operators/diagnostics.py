@@ -20,10 +20,14 @@ def diagnose_rejects(parsed: DataFrame, kind: str) -> DataFrame:
 
 
 def reject_summary(rejects: DataFrame) -> DataFrame:
-    """Findings and distinct lines per (kind, field, reason); NULL field is its own group."""
-    return rejects.groupBy("kind", "field", "reason").agg(
-        F.count(F.lit(1)).alias("findings"),
-        F.count_distinct(F.struct("path", "line_no")).alias("lines"),
+    """Findings and distinct lines per (kind, field, reason); NULL field is its own group.
+
+    Two-level aggregation (per line, then per group) counts distinct lines
+    without the row expansion of a distinct aggregate.
+    """
+    per_line = rejects.groupBy("kind", "field", "reason", "path", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("kind", "field", "reason").agg(
+        F.sum("n").alias("findings"), F.count(F.lit(1)).alias("lines")
     )
 
 
@@ -43,10 +47,12 @@ def unknown_field_census(parsed: DataFrame, kind: str) -> DataFrame:
     rows = parsed.where(F.col("rec").isNotNull()).select(
         "path", F.explode(F.array_except(F.map_keys("rec"), known)).alias("key"), only_unknown.alias("_only")
     )
-    return rows.groupBy("key").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct("path").alias("archives"),
-        F.sum(F.col("_only").cast("bigint")).alias("blocked_otherwise_valid"),
+    per_archive = rows.groupBy("key", "path").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("_only").cast("bigint")).alias("b")
+    )
+    return per_archive.groupBy("key").agg(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("archives"),
+        F.sum("b").alias("blocked_otherwise_valid"),
     ).select(F.lit(kind).alias("kind"), "key", "records", "archives", "blocked_otherwise_valid")
 
 
@@ -80,16 +86,21 @@ def timestamp_fallback_audit(valid: DataFrame, kind: str) -> DataFrame:
 
 
 def duplicate_ids(valid: DataFrame, kind: str) -> DataFrame:
-    """Ids on more than one valid line: occurrences, distinct archives and the first occurrence."""
+    """Ids on more than one valid line: occurrences, distinct archives and the first occurrence.
+
+    Lines are first counted per (id, archive), which also gives the distinct
+    archives without a distinct aggregate.
+    """
     rows = valid.select("path", "line_no", string_field(F.col("rec"), "id").alias("id"))
-    agg = rows.groupBy("id").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.count_distinct("path").alias("archives"),
-        F.min(F.struct("path", "line_no")).alias("_first"),
+    per_archive = rows.groupBy("id", "path").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first"))
+    agg = per_archive.groupBy("id").agg(
+        F.sum("n").alias("occurrences"),
+        F.count(F.lit(1)).alias("archives"),
+        F.min(F.struct("path", "first")).alias("_first"),
     )
     return agg.where(F.col("occurrences") > 1).select(
         F.lit(kind).alias("kind"), "id", "occurrences", "archives",
-        F.col("_first.path").alias("first_path"), F.col("_first.line_no").alias("first_line_no"),
+        F.col("_first.path").alias("first_path"), F.col("_first.first").alias("first_line_no"),
     )
 
 

@@ -81,52 +81,58 @@ def _ts_seconds(v):
 
 
 def check(obj: dict, schema: S.RecordSchema, allow_unknown: bool = False) -> set[str]:
-    reasons = set()
+    return {reason for _, reason in findings(obj, schema, allow_unknown)}
+
+
+def findings(obj: dict, schema: S.RecordSchema, allow_unknown: bool = False) -> set[tuple[str, str]]:
+    """(field, reason) pairs of a decoded object."""
+    out: set[tuple[str, str]] = set()
+
     for key, value in obj.items():
         spec = schema.fields.get(key)
         if spec is None:
             if not allow_unknown:
-                reasons.add(S.UNKNOWN_FIELD)
+                out.add((key, S.UNKNOWN_FIELD))
             continue
         code, required = spec
         if value is None:
             if required and code != "any":
-                reasons.add(S.MISSING_REQUIRED)
+                out.add((key, S.MISSING_REQUIRED))
             continue
         if code == "any":
             continue
         if code == "str" and not isinstance(value, str):
-            reasons.add(S.WRONG_TYPE)
+            out.add((key, S.WRONG_TYPE))
         elif code == "bool" and not isinstance(value, bool):
-            reasons.add(S.WRONG_TYPE)
+            out.add((key, S.WRONG_TYPE))
         elif code == "arr" and not isinstance(value, list):
-            reasons.add(S.WRONG_TYPE)
+            out.add((key, S.WRONG_TYPE))
         elif code in ("i32", "i64", "u64"):
             if not _is_int(value):
-                reasons.add(S.WRONG_TYPE)
+                out.add((key, S.WRONG_TYPE))
             else:
                 lo, hi = {"i32": I32, "i64": I64, "u64": U64}[code]
                 if not lo <= value <= hi:
-                    reasons.add(S.OUT_OF_RANGE)
+                    out.add((key, S.OUT_OF_RANGE))
         elif code == "pid":
             if isinstance(value, str):
                 pass
             elif _is_int(value):
                 if not I64[0] <= value <= I64[1]:
-                    reasons.add(S.OUT_OF_RANGE)
+                    out.add((key, S.OUT_OF_RANGE))
             else:
-                reasons.add(S.WRONG_TYPE)
+                out.add((key, S.WRONG_TYPE))
         elif code in ("ts", "tsc"):
             if not (isinstance(value, (str, bool, float)) or _is_int(value)):
-                reasons.add(S.WRONG_TYPE)
+                out.add((key, S.WRONG_TYPE))
             elif code == "tsc":
                 secs = _ts_seconds(value)
                 if secs is None or not S.MIN_EPOCH_SECONDS <= secs <= S.MAX_EPOCH_SECONDS:
-                    reasons.add(S.OUT_OF_RANGE)
+                    out.add((key, S.OUT_OF_RANGE))
     for key in schema.required:
         if key not in obj:
-            reasons.add(S.MISSING_REQUIRED)
-    return reasons
+            out.add((key, S.MISSING_REQUIRED))
+    return out
 
 
 def validate(line: str, kind: str, allow_unknown: bool = False) -> tuple[bool, list[str], str | None]:
