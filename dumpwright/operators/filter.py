@@ -18,16 +18,22 @@ def build_allowlist(names: DataFrame, column: str = "name") -> DataFrame:
     return names.select(name_key(F.col(column)).alias("name_lc")).where(F.col("name_lc").isNotNull()).distinct()
 
 
-def _inline_names(allowlist: DataFrame) -> list[str] | None:
-    """The names when the list is short enough to inline, else None (size probe only)."""
-    rows = allowlist.limit(INLINE_ALLOWLIST_LIMIT + 1).collect()
-    if len(rows) > INLINE_ALLOWLIST_LIMIT:
-        return None
-    return [r["name_lc"] for r in rows]
+class AllowList:
+    """A built allow-list, resolved once: a literal name set when short, else the table for a join."""
+
+    def __init__(self, names: DataFrame):
+        self.table = names
+        # A size probe, not a cap: more names than the limit switch to the join.
+        rows = names.limit(INLINE_ALLOWLIST_LIMIT + 1).collect()
+        self.names = None if len(rows) > INLINE_ALLOWLIST_LIMIT else [r["name_lc"] for r in rows]
+
+
+def resolve(allowlist: "DataFrame | AllowList") -> AllowList:
+    return allowlist if isinstance(allowlist, AllowList) else AllowList(allowlist)
 
 
 def keep_listed(
-    records: DataFrame, allowlist: DataFrame, subreddit_col: str = "subreddit", flag: str | None = None
+    records: DataFrame, allowlist: "DataFrame | AllowList", subreddit_col: str = "subreddit", flag: str | None = None
 ) -> DataFrame:
     """Rows whose lower-cased ``subreddit_col`` equals a listed ``name_lc`` exactly.
 
@@ -35,7 +41,8 @@ def keep_listed(
     the match is a boolean column of that name instead.
     """
     key = name_key(F.col(subreddit_col))
-    names = _inline_names(allowlist)
+    resolved = resolve(allowlist)
+    names, allowlist = resolved.names, resolved.table
     if names is not None:
         cond = key.isin(names) if names else F.lit(False)
         cond = F.coalesce(cond, F.lit(False))
@@ -47,7 +54,7 @@ def keep_listed(
     return records.join(allowlist, key == F.col("name_lc"), "left_semi")
 
 
-def filter_subreddits(valid: DataFrame, allowlist: DataFrame) -> DataFrame:
+def filter_subreddits(valid: DataFrame, allowlist: "DataFrame | AllowList") -> DataFrame:
     """Valid parsed records (``rec``) kept by the allow-list, with ``subreddit`` as stored."""
     with_sub = valid.withColumn("subreddit", string_field(F.col("rec"), "subreddit"))
     return keep_listed(with_sub, allowlist, "subreddit")

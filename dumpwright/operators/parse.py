@@ -147,20 +147,6 @@ def _findings(rec: Column, schema: S.RecordSchema, allow_unknown: bool) -> Colum
     return F.concat(missing, type_findings)
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores when the input has fewer partitions than cores.
-
-    One archive, or one small table file, is a single partition; validation is
-    the costly per-line step, so a few large inputs are spread round-robin
-    first.  Inputs with enough partitions (the normal case at scale) are left
-    as they are, with no shuffle.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def parse_records(
     lines: DataFrame,
     kind: str,
@@ -177,7 +163,6 @@ def parse_records(
     """
     schema = S.RECORD_SCHEMAS[kind]
     spark = lines.sparkSession
-    lines = spread(lines)
     text = strip_leading_nuls(F.col("line"))
     has_utf8_flag = "utf8_valid" in lines.columns
     base = lines.select(

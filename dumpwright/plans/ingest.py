@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from dumpwright import schemas as S
 from dumpwright.operators import progress
 from dumpwright.plans.ledger import Ledger
+from dumpwright.operators.filter import resolve
 from dumpwright.plans.load import INSERT_IGNORE, Targets, load_staged, stage_outcomes, write_quarantine
+from dumpwright.sinks.parquet import write_partitioned_replace
+from dumpwright.sources.tables import spread
 from dumpwright.sources.archives import (
     COMPLETE,
     DAMAGED,
@@ -66,25 +69,23 @@ def ingest_manifest(
     pending.write.mode("overwrite").parquet(f"{work}/pending")
     pending = spark.read.parquet(f"{work}/pending")
 
-    # Decode each pending archive once; stage the lines and status rows.
-    scan_archives(pending).write.mode("overwrite").parquet(f"{work}/scan")
+    # Decode each pending archive once; stage lines and status rows by record kind.
+    allow = resolve(allowlist)
+    kinds = pending.select("path", "kind", "resume_after")
+    scan_archives(pending).join(kinds, "path").write.mode("overwrite").partitionBy("kind").parquet(f"{work}/scan")
     scanned = spark.read.parquet(f"{work}/scan")
     status = scan_status(scanned)
     complete = status.where(F.col("status") == COMPLETE).select("path")
-    lines = scanned_lines(scanned).join(complete, "path", "left_semi").join(
-        pending.select("path", "kind", "resume_after"), "path"
-    )
-    # Resume strictly after the saved line of a part-read archive.
-    todo = lines.where(F.col("line_no") > F.col("resume_after"))
 
     counts = []
     for kind in ("submission", "comment"):
-        part = todo.where(F.col("kind") == kind).select("path", "line_no", "line", "utf8_valid")
-        staged = stage_outcomes(part, kind, allowlist, f"{work}/outcomes_{kind}", allow_unknown=allow_unknown)
+        # Partition pruning reads only this kind's lines; resume strictly after the saved line.
+        lines = spread(scanned_lines(scanned.where(F.col("kind") == kind)))
+        todo = lines.join(complete, "path", "left_semi").where(F.col("line_no") > F.col("resume_after"))
+        part = todo.select("path", "line_no", "line", "utf8_valid")
+        staged = stage_outcomes(part, kind, allow, f"{work}/outcomes_{kind}", allow_unknown=allow_unknown)
         write_quarantine(staged, kind, targets)
         if summary and kind == "submission":
-            from dumpwright.sinks.parquet import write_partitioned_replace
-
             rows = staged.where("valid").select("path", *S.SUBMISSIONS_SMALL.schema.fieldNames())
             write_partitioned_replace(rows.withColumn("archive", F.col("path")).drop("path"),
                                       f"{targets.root}/submissions_small_by_archive", ["archive"])

@@ -15,9 +15,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread a plain file scan over all cores when it has fewer partitions than cores.
+
+    One archive, or one small table file, is a single partition, and the
+    per-line validation that follows is the costly step.  Scans with enough
+    partitions (the normal case at scale) are left as they are, with no
+    shuffle.  Only call this on a plain scan: counting its partitions plans
+    the scan but runs nothing.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores)
+    return scan
+
+
 def read_lines(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     """Decoded archive lines of one record kind: ``path, line_no, line``."""
-    return read_table(spark, tables_dir, LINE_TABLES[kind]).select("path", "line_no", "line")
+    return spread(read_table(spark, tables_dir, LINE_TABLES[kind]).select("path", "line_no", "line"))
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from dumpwright import schemas as S
 from dumpwright.operators.diagnostics import diagnose_rejects
+from dumpwright.operators.filter import resolve
 from dumpwright.plans.load import INSERT_IGNORE, Targets, load_staged, stage_outcomes
 from dumpwright.sinks import fs
 from dumpwright.sinks.parquet import write_partitioned_replace
-from dumpwright.sources.tables import LINE_TABLES
+from dumpwright.sources.tables import LINE_TABLES, spread
 
 
 def read_table_stream(spark: SparkSession, location: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,7 +52,7 @@ def load_micro_batch(batch: DataFrame, batch_id: int, kind: str, allowlist: Data
                      work: str, allow_unknown: bool = False) -> None:
     spark = batch.sparkSession
     here = f"{work}/batch={batch_id}"
-    staged = stage_outcomes(batch, kind, allowlist, f"{here}/outcomes", allow_unknown=allow_unknown)
+    staged = stage_outcomes(spread(batch), kind, allowlist, f"{here}/outcomes", allow_unknown=allow_unknown)
     rejects = diagnose_rejects(staged, kind).withColumn("batch", F.lit(batch_id))
     write_partitioned_replace(rejects, targets.quarantine, ["kind", "batch"])
     load_staged(staged, kind, targets, here, strategy=INSERT_IGNORE)
@@ -73,6 +74,7 @@ def stream_load_lines(
     Returns the started query; the caller waits on it.
     """
     work = f"{checkpoint}/_work"
+    allowlist = resolve(allowlist)
     writer = (
         lines.writeStream.foreachBatch(
             lambda df, bid: load_micro_batch(df, bid, kind, allowlist, targets, work, allow_unknown)
