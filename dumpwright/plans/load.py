@@ -174,3 +174,28 @@ def load_lines(
         small = targets.table("submissions_small")
         small.append(staged.where("valid").select(*S.SUBMISSIONS_SMALL.schema.fieldNames()))
     return load_staged(staged, kind, targets, work, strategy=strategy)
+
+
+def load_lines_jdbc(
+    lines: DataFrame,
+    kind: str,
+    allowlist: DataFrame,
+    url: str,
+    table: str,
+    work: str,
+    properties: dict[str, str] | None = None,
+):
+    """Load one kind of lines into a relational table over JDBC, first kept record per id.
+
+    The rows are validated, selected and projected as for Parquet targets;
+    the first kept record of every id is staged and merged set-wise, ids the
+    table holds are skipped, and records whose text holds U+0000 are
+    returned for the quarantine (see :mod:`dumpwright.sinks.jdbc`).
+    """
+    from dumpwright.operators.dedupe import first_per_key
+    from dumpwright.sinks.jdbc import load_jdbc
+
+    spec = S.TARGET_FOR_KIND[kind]
+    staged = stage_outcomes(lines, kind, allowlist, f"{work}/outcomes_{kind}")
+    first = first_per_key(staged.where("kept").select("path", "line_no", *spec.schema.fieldNames()), keep_order=False)
+    return load_jdbc(lines.sparkSession, first, url, table, spec, properties)
