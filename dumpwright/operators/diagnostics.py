@@ -160,3 +160,26 @@ def reconcile_counts(lines: DataFrame, inserted: DataFrame) -> DataFrame:
     return j.select(
         "path", "lines", "rejected", "filtered", (F.col("_kept") - F.col("inserted")).alias("duplicates"), "inserted"
     )
+
+
+def late_records(valid: DataFrame, kind: str) -> DataFrame:
+    """Per archive named for a month (``..._YYYY-MM...``): valid records created before that month.
+
+    Dumps are cut by month, so a record created earlier arrived late (an
+    edit, a re-crawl, or a clock fallback to the epoch).  Returns ``kind,
+    path, archive_month, records, late, earliest_created``; archives whose
+    name carries no month are left out.
+    """
+    from dumpwright.functions.epoch import epoch_timestamp
+    from dumpwright.functions.text import file_name
+
+    month = F.regexp_extract(file_name(F.col("path")), r"_([0-9]{4}-[0-9]{2})", 1)
+    start = F.to_timestamp(F.concat(month, F.lit("-01 00:00:00Z")), "yyyy-MM-dd HH:mm:ssX")
+    rows = valid.select(
+        "path", start.alias("archive_month"), epoch_timestamp(field(F.col("rec"), "created_utc")).alias("created")
+    ).where(F.col("archive_month").isNotNull())
+    return rows.groupBy("path", "archive_month").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum((F.col("created") < F.col("archive_month")).cast("bigint")).alias("late"),
+        F.min("created").alias("earliest_created"),
+    ).select(F.lit(kind).alias("kind"), "path", "archive_month", "records", "late", "earliest_created")

@@ -198,6 +198,12 @@ def timestamp_fallback_audit(spark: SparkSession, d: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def late_records(spark: SparkSession, d: str) -> DataFrame:
+    """Valid records created before the month their archive is named for, per archive."""
+    parts = [diagnostics.late_records(_valid(spark, d, k), k) for k in KINDS]
+    return parts[0].unionByName(parts[1])
+
+
 def duplicate_ids(spark: SparkSession, d: str) -> DataFrame:
     """Ids on more than one valid line, per record kind."""
     parts = [diagnostics.duplicate_ids(_valid(spark, d, k), k) for k in KINDS]

@@ -127,3 +127,23 @@ def test_conflicts_and_nul_text(spark, folder, raw):
     want = [(i, len(set(rows)), rows[0][9], rows[-1][9]) for i, rows in by_id.items() if len(set(rows)) > 1]
     assert rows_of(jobs.conflicting_duplicates(spark, folder)) == tuples(want)
     assert rows_of(jobs.nul_text_records(spark, folder)) == tuples(nul)
+
+
+def test_late_records(spark, folder, raw):
+    import datetime as dt
+    import re
+
+    groups = defaultdict(lambda: [0, 0, None])
+    for kind in KINDS:
+        for path, _, rec in E.valid_records(raw[kind], kind):
+            m = re.search(r"_([0-9]{4})-([0-9]{2})", path.rsplit("/", 1)[-1])
+            if not m:
+                continue
+            start = dt.datetime(int(m.group(1)), int(m.group(2)), 1)
+            created = E.ts(rec["created_utc"])
+            g = groups[(kind, path, start)]
+            g[0] += 1
+            g[1] += created < start
+            g[2] = created if g[2] is None else min(g[2], created)
+    want = [k + tuple(v) for k, v in groups.items()]
+    assert rows_of(jobs.late_records(spark, folder)) == tuples(want)
