@@ -158,8 +158,8 @@ def parse_records(
     ``lines`` has ``path, line_no, line`` and optionally ``utf8_valid`` (from
     the archive scan; a line with invalid UTF-8 is malformed).  Returns
     ``path, line_no, line, rec, findings, valid`` where ``rec`` is the record
-    as ``map<string, variant>`` (NULL when malformed) and ``findings`` is an
-    array of ``(field, reason)``.
+    as ``map<string, variant>`` (NULL when malformed), ``findings`` is an
+    array of ``(field, reason)`` and ``line`` is kept for rejected lines only.
     """
     schema = S.RECORD_SCHEMAS[kind]
     spark = lines.sparkSession
@@ -193,8 +193,9 @@ def parse_records(
     ))
     malformed = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(S.MALFORMED).alias("reason")))
     findings = F.when(F.col("rec").isNull(), malformed).otherwise(_findings(F.col("rec"), schema, allow_unknown))
-    out = recs.withColumn("findings", findings)
-    return barrier(out.withColumn("valid", F.size("findings") == 0))
+    out = recs.withColumn("findings", findings).withColumn("valid", F.size("findings") == 0)
+    # Only rejected lines keep their raw text (for the quarantine); valid ones carry the parsed record.
+    return barrier(out.withColumn("line", F.when(~F.col("valid"), F.col("line"))).select(*PARSED_COLUMNS))
 
 
 def reasons_of(findings: Column) -> Column:
