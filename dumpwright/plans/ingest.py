@@ -101,7 +101,9 @@ def ingest_manifest(
     damaged = status.where(F.col("status") == DAMAGED).select(
         F.col("path").alias("fname"), F.lit(0).cast("bigint").alias("total_lines"),
         F.lit(0).cast("bigint").alias("total_read"), F.lit(False).alias("is_done"))
-    for r in status.where(F.col("status") == DAMAGED).select("path", "error").collect():
+    damaged_rows = status.where(F.col("status") == DAMAGED).select("path", "error")
+    # Log a sample; the full list stays in the report and the ledger.
+    for r in damaged_rows.limit(100).collect():
         log.warning("damaged archive left pending: %s (%s)", r["path"], r["error"])
     ledger.record(done.unionByName(empty_done).unionByName(damaged))
 
