@@ -14,12 +14,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dumpwright import schemas as S
 from dumpwright.operators.audit import drift_rows
 from dumpwright.operators.diagnostics import diagnose_rejects, reconcile_counts
 from dumpwright.operators.filter import keep_listed
-from dumpwright.operators.dedupe import last_per_key
+from dumpwright.operators.dedupe import first_per_key, last_per_key
 from dumpwright.operators.keyed import insert_ignore, upsert
 from dumpwright.operators.parse import parse_records
 from dumpwright.operators.project import project
@@ -29,6 +30,7 @@ log = logging.getLogger(__name__)
 
 INSERT_IGNORE = "insert_ignore"
 UPSERT = "upsert"
+FIRST_WINS = "first_wins"  # insert-ignore that keeps (path, line_no) order across runs
 
 
 @dataclass
@@ -57,7 +59,7 @@ class Targets:
 
 
 def check_strategy(strategy: str, skip_existing: bool) -> None:
-    if strategy not in (INSERT_IGNORE, UPSERT):
+    if strategy not in (INSERT_IGNORE, UPSERT, FIRST_WINS):
         raise ValueError(f"unknown load strategy {strategy!r}")
     if strategy == UPSERT and skip_existing:
         raise ValueError("upsert cannot be combined with skipping existing ids")
@@ -111,6 +113,60 @@ def report_drift(target: ParquetTable, spec: S.TableSpec) -> list[tuple]:
     return rows
 
 
+ORIGIN_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+])
+
+
+def origin_table(targets: Targets, kind: str) -> ParquetTable:
+    return ParquetTable(targets.spark, f"{targets.for_kind(kind).location}_origin", ORIGIN_SCHEMA)
+
+
+def current_origins(origins: ParquetTable) -> DataFrame:
+    """Earliest recorded (path, line_no) per stored id."""
+    first = origins.read().groupBy("id").agg(F.min(F.struct("path", "line_no")).alias("o"))
+    return first.select("id", F.col("o.path").alias("o_path"), F.col("o.line_no").alias("o_line_no"))
+
+
+def merge_first_wins(staged: DataFrame, kind: str, targets: Targets, work: str) -> DataFrame:
+    """Load kept records so the table holds the first record per id in (path, line_no) order, across runs.
+
+    Next to the keyed table an origin table records the (path, line_no) of
+    every row stored this way.  A later run holding an earlier record of a
+    stored id replaces that row (a new snapshot, only when it happens); rows
+    without an origin (stored by other means) are never replaced.  The origin
+    is written before the row and its current value is the earliest
+    recorded, so replaying a run changes nothing.  Returns the rows written,
+    with ``path`` and ``line_no``.
+    """
+    spark = staged.sparkSession
+    spec = S.TARGET_FOR_KIND[kind]
+    columns = spec.schema.fieldNames()
+    target, origins = targets.for_kind(kind), origin_table(targets, kind)
+    candidates = first_per_key(staged.where("kept").select("path", "line_no", *columns))
+    candidates.write.mode("overwrite").parquet(f"{work}/first_wins_{kind}/candidates")
+    cand = spark.read.parquet(f"{work}/first_wins_{kind}/candidates")
+    stored_ids = target.read().select("id")
+    new = cand.join(stored_ids, "id", "left_anti")
+    before = (F.col("path") < F.col("o_path")) | (
+        (F.col("path") == F.col("o_path")) & (F.col("line_no") < F.col("o_line_no"))
+    )
+    earlier = cand.join(current_origins(origins), "id").where(before).select(*cand.columns)
+    earlier.write.mode("overwrite").parquet(f"{work}/first_wins_{kind}/earlier")
+    earlier = spark.read.parquet(f"{work}/first_wins_{kind}/earlier")
+    new.write.mode("overwrite").parquet(f"{work}/first_wins_{kind}/new")
+    new = spark.read.parquet(f"{work}/first_wins_{kind}/new")
+    origins.append(new.select("id", "path", "line_no"))
+    target.append(new.select(*columns))
+    if earlier.limit(1).count():
+        origins.append(earlier.select("id", "path", "line_no"))
+        kept = target.read().join(earlier.select("id"), "id", "left_anti")
+        target.replace(kept.unionByName(earlier.select(*columns)))
+    return new.unionByName(earlier)
+
+
 @dataclass
 class LoadResult:
     counts: DataFrame  # per path: lines, rejected, filtered, duplicates, inserted
@@ -132,13 +188,15 @@ def load_staged(
     appended unless the table holds the id.  upsert: the last kept record per
     id replaces the stored values (a new table snapshot).
     """
-    check_strategy(strategy, strategy == INSERT_IGNORE if skip_existing is None else skip_existing)
+    check_strategy(strategy, strategy != UPSERT if skip_existing is None else skip_existing)
     spec = S.TARGET_FOR_KIND[kind]
     target = targets.for_kind(kind)
     report_drift(target, spec)
     columns = spec.schema.fieldNames()
     kept = staged.where("kept").select("path", "line_no", *columns)
-    if strategy == INSERT_IGNORE:
+    if strategy == FIRST_WINS:
+        inserted = merge_first_wins(staged, kind, targets, work)
+    elif strategy == INSERT_IGNORE:
         new_rows = insert_ignore(kept, target.read(), keep_order=True)
         new_rows.write.mode("overwrite").parquet(f"{work}/inserted_{kind}")
         inserted = staged.sparkSession.read.parquet(f"{work}/inserted_{kind}")
@@ -192,7 +250,6 @@ def load_lines_jdbc(
     table holds are skipped, and records whose text holds U+0000 are
     returned for the quarantine (see :mod:`dumpwright.sinks.jdbc`).
     """
-    from dumpwright.operators.dedupe import first_per_key
     from dumpwright.sinks.jdbc import load_jdbc
 
     spec = S.TARGET_FOR_KIND[kind]

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from dumpwright.operators.filter import resolve
 from dumpwright.plans.ingest import ingest_manifest
-from dumpwright.plans.load import Targets
+from dumpwright.plans.load import FIRST_WINS, Targets
 from dumpwright.sinks import fs
 
 BINARY_FILE_SCHEMA = T.StructType([
@@ -56,7 +56,8 @@ def stream_ingest(
     allowlist = resolve(allowlist)
 
     def batch(manifest: DataFrame, batch_id: int) -> None:
-        ingest_manifest(spark, manifest, allowlist, targets, f"{checkpoint}/_work/batch={batch_id}")
+        ingest_manifest(spark, manifest, allowlist, targets, f"{checkpoint}/_work/batch={batch_id}",
+                        strategy=FIRST_WINS)
 
     writer = archive_stream(spark, root, max_files_per_trigger).writeStream.foreachBatch(batch).option(
         "checkpointLocation", checkpoint

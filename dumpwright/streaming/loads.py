@@ -8,9 +8,13 @@ re-admitted.  A replayed micro-batch (after a failure between the write and
 the commit of the batch) inserts nothing twice, because its ids are already
 stored, and its quarantine partition is replaced.
 
-First-wins is in arrival order: a record of a later micro-batch never
-replaces a stored one, which equals (path, line_no) order when archives
-arrive in path order.
+First-wins follows (path, line_no) order even when micro-batches arrive
+out of that order: next to each keyed table an origin table records the
+(path, line_no) of every row the stream stored.  A later batch holding an
+earlier record of a stored id replaces that row (a new table snapshot, only
+when it happens); rows stored before the stream began have no origin and are
+never replaced.  The origin is written before the row, and its current value
+is the earliest recorded, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from dumpwright import schemas as S
 from dumpwright.operators.diagnostics import diagnose_rejects
 from dumpwright.operators.filter import resolve
-from dumpwright.plans.load import INSERT_IGNORE, Targets, load_staged, stage_outcomes
+from dumpwright.plans.load import FIRST_WINS, Targets, load_staged, stage_outcomes
 from dumpwright.sinks import fs
 from dumpwright.sinks.parquet import write_partitioned_replace
 from dumpwright.sources.tables import LINE_TABLES, spread
@@ -50,13 +54,11 @@ def read_line_stream(spark: SparkSession, tables_dir: str, kind: str, max_files_
 
 def load_micro_batch(batch: DataFrame, batch_id: int, kind: str, allowlist: DataFrame, targets: Targets,
                      work: str, allow_unknown: bool = False) -> None:
-    spark = batch.sparkSession
     here = f"{work}/batch={batch_id}"
     staged = stage_outcomes(spread(batch), kind, allowlist, f"{here}/outcomes", allow_unknown=allow_unknown)
     rejects = diagnose_rejects(staged, kind).withColumn("batch", F.lit(batch_id))
     write_partitioned_replace(rejects, targets.quarantine, ["kind", "batch"])
-    load_staged(staged, kind, targets, here, strategy=INSERT_IGNORE)
-    spark.catalog.clearCache()
+    load_staged(staged, kind, targets, here, strategy=FIRST_WINS)
 
 
 def stream_load_lines(

@@ -75,3 +75,19 @@ def test_stream_file_progress_with_restart(spark, sf001, scratch):
         _publish(f)
     stream_file_progress(read_table_stream(spark, scratch + "/lines", S.LINES_SCHEMA, 1), ledger, ckpt).awaitTermination()
     assert rows_of(ledger_with_gib(ledger)) == rows_of(progress.file_progress(lines))
+
+
+def test_stream_first_wins_when_batches_arrive_out_of_order(spark, sf001, scratch):
+    lines = read_lines(spark, sf001, "comment")
+    allow = build_allowlist(read_table(spark, sf001, "subreddit_allowlist"))
+    batch = Targets(spark, scratch + "/batch")
+    load_lines(lines, "comment", allow, batch, scratch + "/wb")
+    files = _split(spark, lines, scratch, 3)
+    for f in reversed(files):
+        _publish(f)
+    targets = Targets(spark, scratch + "/stream")
+    q = stream_load_lines(read_table_stream(spark, scratch + "/lines", S.LINES_SCHEMA, 1), "comment", allow,
+                          targets, scratch + "/ckpt")
+    q.awaitTermination()
+    assert q.exception() is None
+    assert rows_of(targets.for_kind("comment").read()) == rows_of(batch.for_kind("comment").read())
