@@ -25,7 +25,7 @@ from dumpwright import schemas as S
 from dumpwright.operators import progress
 from dumpwright.plans.ledger import Ledger
 from dumpwright.operators.filter import resolve
-from dumpwright.plans.load import INSERT_IGNORE, Targets, load_staged, stage_outcomes, write_quarantine
+from dumpwright.plans.load import INSERT_IGNORE, QUARANTINE, Targets, load_staged, stage_outcomes, write_quarantine
 from dumpwright.sinks.parquet import write_partitioned_replace
 from dumpwright.sources.tables import spread
 from dumpwright.sources.archives import (
@@ -56,6 +56,7 @@ def ingest_manifest(
     summary: bool = False,
     strategy: str = INSERT_IGNORE,
     allow_unknown: bool = False,
+    on_error: str = QUARANTINE,
 ) -> DataFrame:
     """Load the archives of ``manifest`` (``path``) and return the run report.
 
@@ -84,7 +85,7 @@ def ingest_manifest(
         todo = lines.join(complete, "path", "left_semi").where(F.col("line_no") > F.col("resume_after"))
         part = todo.select("path", "line_no", "line", "utf8_valid")
         staged = stage_outcomes(part, kind, allow, f"{work}/outcomes_{kind}", allow_unknown=allow_unknown)
-        write_quarantine(staged, kind, targets)
+        write_quarantine(staged, kind, targets, on_error)
         if summary and kind == "submission":
             rows = staged.where("valid").select("path", *S.SUBMISSIONS_SMALL.schema.fieldNames())
             write_partitioned_replace(rows.withColumn("archive", F.col("path")).drop("path"),

@@ -99,9 +99,24 @@ def quarantine_rows(staged: DataFrame, kind: str) -> DataFrame:
     return diagnose_rejects(staged, kind)
 
 
-def write_quarantine(staged: DataFrame, kind: str, targets: Targets) -> None:
-    """Write the findings of rejected lines, replacing each archive's earlier findings."""
+QUARANTINE = "quarantine"
+FAIL = "fail"
+
+
+def write_quarantine(staged: DataFrame, kind: str, targets: Targets, on_error: str = QUARANTINE) -> None:
+    """Write the findings of rejected lines, replacing each archive's earlier findings.
+
+    With ``on_error="fail"`` the first rejected line aborts the load instead,
+    before anything is written.
+    """
+    if on_error not in (QUARANTINE, FAIL):
+        raise ValueError(f"unknown on_error mode {on_error!r}")
     rows = quarantine_rows(staged, kind)
+    if on_error == FAIL:
+        bad = rows.limit(1).collect()
+        if bad:
+            r = bad[0]
+            raise ValueError(f"rejected {kind} line {r['path']}:{r['line_no']}: {r['reason']} ({r['field']})")
     write_partitioned_replace(rows.withColumn("archive", F.col("path")), targets.quarantine, ["kind", "archive"])
 
 
@@ -220,6 +235,7 @@ def load_lines(
     strategy: str = INSERT_IGNORE,
     allow_unknown: bool = False,
     summary: bool = False,
+    on_error: str = QUARANTINE,
 ) -> LoadResult:
     """Validate, quarantine, select, project and load one kind of lines.
 
@@ -227,7 +243,7 @@ def load_lines(
     also appended to the keyless four-column summary table.
     """
     staged = stage_outcomes(lines, kind, allowlist, f"{work}/outcomes_{kind}", allow_unknown=allow_unknown)
-    write_quarantine(staged, kind, targets)
+    write_quarantine(staged, kind, targets, on_error)
     if summary and kind == "submission":
         small = targets.table("submissions_small")
         small.append(staged.where("valid").select(*S.SUBMISSIONS_SMALL.schema.fieldNames()))

@@ -148,3 +148,12 @@ def test_append_summary_twice(spark, sf001):
     assert got.count() == 2 * small.count()
     once = rows_of(small.drop("path", "line_no"))
     assert rows_of(got) == once + once
+
+
+def test_on_error_fail_aborts_before_writing(spark, sf001, scratch):
+    lines = read_lines(spark, sf001, "submission")
+    allow = build_allowlist(read_table(spark, sf001, "subreddit_allowlist"))
+    targets = Targets(spark, scratch + "/f")
+    with pytest.raises(ValueError, match="rejected submission line"):
+        load_lines(lines, "submission", allow, targets, scratch + "/wf", on_error="fail")
+    assert targets.for_kind("submission").read().count() == 0
