@@ -26,8 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpwright import schemas as S
-from dumpwright.functions.epoch import epoch_seconds_in_range
-from dumpwright.functions.json_values import I64_MAX, I64_MIN, U64_MAX, decimal_value, integer_literal
+from dumpwright.functions.json_values import I64_MAX, I64_MIN, U64_MAX
 from dumpwright.functions.text import strip_leading_nuls
 
 _DUP_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
@@ -39,6 +38,7 @@ _LONE_SURROGATE = (
     r"(?<!\\)(?:\\\\)*\\u[dD][89abAB][0-9a-fA-F]{2}(?!\\u[dD][c-fC-F][0-9a-fA-F]{2})"
     r"|(?<!\\)(?:\\\\)*(?<!\\u[dD][89abAB][0-9a-fA-F]{2})\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 )
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 _SURROGATE_ESCAPE = r"\\u[dD][89a-fA-F]"
 _EOL_MARK = "eol"
 
@@ -85,66 +85,81 @@ def _object_of(parsed: Column) -> Column:
     return F.when(F.coalesce(is_pair, F.lit(False)), first.try_cast("map<string,variant>"))
 
 
-def _type_reason(x: Column, t: Column, v: Column, allow_unknown: bool) -> Column:
-    """Finding for one present key: x is its type code (NULL when unknown), t the variant type."""
-    ints = x.isin("i32", "i64", "u64", "pid")
-    n = F.try_variant_get(v, "$", "bigint")
-    d = decimal_value(v)
-    unknown = F.lit(None).cast("string") if allow_unknown else F.lit(S.UNKNOWN_FIELD)
-    ts_type_ok = t.isin("STRING", "BOOLEAN", "BIGINT", "DOUBLE") | t.startswith("DECIMAL")
+def _sql_str(s: str) -> str:
+    """A SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _dec(n: int) -> str:
+    return f"CAST('{n}' AS DECIMAL(38,0))"
+
+
+def _type_reason_sql(allow_unknown: bool) -> str:
+    """Finding for one present key as SQL over the lambda fields ``e.x`` (type code), ``e.t`` and ``e.v``."""
+    x, t, v = "e.x", "e.t", "e.v"
+    n = f"try_variant_get({v}, '$', 'bigint')"
+    d = f"try_variant_get({v}, '$', 'decimal(38,0)')"
+    dbl = f"try_variant_get({v}, '$', 'double')"
+    s = f"cast({v} as string)"
+    ints = f"{x} IN ('i32', 'i64', 'u64', 'pid')"
+    unknown = "CAST(NULL AS STRING)" if allow_unknown else _sql_str(S.UNKNOWN_FIELD)
+    wrong, out = _sql_str(S.WRONG_TYPE), _sql_str(S.OUT_OF_RANGE)
+    lo, hi = S.MIN_EPOCH_SECONDS, S.MAX_EPOCH_SECONDS
+    in_range = (
+        f"CASE WHEN {t} = 'STRING' THEN coalesce((CASE WHEN {s} RLIKE {_sql_str(_SIGNED_DIGITS)} "
+        f"THEN try_cast({s} AS BIGINT) END) BETWEEN {lo} AND {hi}, true) "
+        f"WHEN {t} = 'BIGINT' THEN {n} BETWEEN {lo} AND {hi} "
+        f"WHEN startswith({t}, 'DECIMAL') OR {t} = 'DOUBLE' THEN ({dbl} - {dbl} % 1.0) "
+        f"BETWEEN CAST({lo} AS DOUBLE) AND CAST({hi} AS DOUBLE) "
+        f"ELSE true END"
+    )
     return (
-        F.when(x.isNull(), unknown)
-        .when((t == "VOID") | (x == "any"), F.lit(None))
-        .when(x == "str", F.when(t != "STRING", F.lit(S.WRONG_TYPE)))
-        .when(x == "bool", F.when(t != "BOOLEAN", F.lit(S.WRONG_TYPE)))
-        .when(x == "arr", F.when(~t.startswith("ARRAY"), F.lit(S.WRONG_TYPE)))
-        .when((x == "pid") & (t == "STRING"), F.lit(None))
-        .when(ints & (t == "BIGINT"),
-              F.when((x == "i32") & ~n.between(-(2**31), 2**31 - 1), F.lit(S.OUT_OF_RANGE))
-              .when((x == "u64") & (n < 0), F.lit(S.OUT_OF_RANGE)))
-        .when(ints & t.rlike(_INT_DECIMAL),
-              F.when(d.between(integer_literal(I64_MIN), integer_literal(I64_MAX)), F.lit(S.WRONG_TYPE))
-              .when((x == "u64") & d.between(integer_literal(0), integer_literal(U64_MAX)), F.lit(None))
-              .otherwise(F.lit(S.OUT_OF_RANGE)))
-        .when(ints, F.lit(S.WRONG_TYPE))
-        .when(x.isin("ts", "tsc") & ~ts_type_ok, F.lit(S.WRONG_TYPE))
-        .when((x == "tsc") & ~epoch_seconds_in_range(v, S.MIN_EPOCH_SECONDS, S.MAX_EPOCH_SECONDS, t),
-              F.lit(S.OUT_OF_RANGE))
+        f"CASE WHEN {x} IS NULL THEN {unknown} "
+        f"WHEN {t} = 'VOID' OR {x} = 'any' THEN NULL "
+        f"WHEN {x} = 'str' THEN IF({t} <> 'STRING', {wrong}, NULL) "
+        f"WHEN {x} = 'bool' THEN IF({t} <> 'BOOLEAN', {wrong}, NULL) "
+        f"WHEN {x} = 'arr' THEN IF(NOT startswith({t}, 'ARRAY'), {wrong}, NULL) "
+        f"WHEN {x} = 'pid' AND {t} = 'STRING' THEN NULL "
+        f"WHEN {ints} AND {t} = 'BIGINT' THEN "
+        f"CASE WHEN {x} = 'i32' AND NOT ({n} BETWEEN {-(2**31)} AND {2**31 - 1}) THEN {out} "
+        f"WHEN {x} = 'u64' AND {n} < 0 THEN {out} END "
+        f"WHEN {ints} AND {t} RLIKE {_sql_str(_INT_DECIMAL)} THEN "
+        f"CASE WHEN {d} BETWEEN {_dec(I64_MIN)} AND {_dec(I64_MAX)} THEN {wrong} "
+        f"WHEN {x} = 'u64' AND {d} BETWEEN {_dec(0)} AND {_dec(U64_MAX)} THEN NULL "
+        f"ELSE {out} END "
+        f"WHEN {ints} THEN {wrong} "
+        f"WHEN {x} IN ('ts', 'tsc') AND NOT ({t} IN ('STRING', 'BOOLEAN', 'BIGINT', 'DOUBLE') "
+        f"OR startswith({t}, 'DECIMAL')) THEN {wrong} "
+        f"WHEN {x} = 'tsc' AND NOT ({in_range}) THEN {out} "
+        f"END"
     )
 
 
-def _findings(rec: Column, schema: S.RecordSchema, allow_unknown: bool) -> Column:
-    spec = F.create_map(*[F.lit(x) for kv in sorted(schema.type_map().items()) for x in kv])
-    typed = F.transform(
-        F.map_entries(rec),
-        lambda e: F.struct(
-            e["key"].alias("k"),
-            e["value"].alias("v"),
-            F.try_element_at(spec, e["key"]).alias("x"),
-            F.schema_of_variant(e["value"]).alias("t"),
-        ),
+def findings_sql(schema: S.RecordSchema, allow_unknown: bool, rec: str = "rec") -> str:
+    """SQL of the findings array of a parsed record column ``rec`` (map<string, variant>).
+
+    Built as one SQL expression: the spec of the closed schema is a literal
+    map from key to type code, and each present key is typed once.
+    """
+    spec = "map(" + ", ".join(f"{_sql_str(k)}, {_sql_str(c)}" for k, c in sorted(schema.type_map().items())) + ")"
+    required = "array(" + ", ".join(_sql_str(k) for k in schema.required) + ")"
+    nullable = schema.required_nullable
+    may_be_null = f"k IN ({', '.join(_sql_str(k) for k in nullable)})" if nullable else "false"
+    missing = (
+        f"transform(filter({required}, k -> NOT map_contains_key({rec}, k) "
+        f"OR (is_variant_null(try_element_at({rec}, k)) AND NOT {may_be_null})), "
+        f"k -> named_struct('field', k, 'reason', {_sql_str(S.MISSING_REQUIRED)}))"
     )
-    type_findings = F.filter(
-        F.transform(
-            typed,
-            lambda e: F.struct(
-                e["k"].alias("field"), _type_reason(e["x"], e["t"], e["v"], allow_unknown).alias("reason")
-            ),
-        ),
-        lambda f: f["reason"].isNotNull(),
+    typed = (
+        f"transform(map_entries({rec}), e -> named_struct('k', e.key, 'v', e.value, "
+        f"'x', try_element_at({spec}, e.key), 't', schema_of_variant(e.value)))"
     )
-    nullable = schema.required_nullable
-    required = F.array(*[F.lit(k) for k in schema.required])
-    missing = F.transform(
-        F.filter(
-            required,
-            lambda k: ~F.map_contains_key(rec, k)
-            | (F.is_variant_null(F.try_element_at(rec, k)) & ~k.isin(*nullable) if nullable
-               else F.is_variant_null(F.try_element_at(rec, k))),
-        ),
-        lambda k: F.struct(k.alias("field"), F.lit(S.MISSING_REQUIRED).alias("reason")),
+    present = (
+        f"filter(transform({typed}, e -> named_struct('field', e.k, 'reason', {_type_reason_sql(allow_unknown)})), "
+        f"f -> f.reason IS NOT NULL)"
     )
-    return F.concat(missing, type_findings)
+    malformed = f"array(named_struct('field', CAST(NULL AS STRING), 'reason', {_sql_str(S.MALFORMED)}))"
+    return f"CASE WHEN {rec} IS NULL THEN {malformed} ELSE concat({missing}, {present}) END"
 
 
 def parse_records(
@@ -191,9 +206,7 @@ def parse_records(
         F.when(F.col("_utf8") & ~F.coalesce(lone_surrogate, F.lit(False)), _object_of(F.col("_parsed")))
         .alias("rec"),
     ))
-    malformed = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(S.MALFORMED).alias("reason")))
-    findings = F.when(F.col("rec").isNull(), malformed).otherwise(_findings(F.col("rec"), schema, allow_unknown))
-    out = recs.withColumn("findings", findings).withColumn("valid", F.size("findings") == 0)
+    out = recs.withColumn("findings", F.expr(findings_sql(schema, allow_unknown))).withColumn("valid", F.size("findings") == 0)
     # Only rejected lines keep their raw text (for the quarantine); valid ones carry the parsed record.
     return barrier(out.withColumn("line", F.when(~F.col("valid"), F.col("line"))).select(*PARSED_COLUMNS))
 
