@@ -5,58 +5,57 @@ Spark's JSON-to-variant parser keeps an integer literal that fits a signed
 of the fraction dropped, so ``12.0`` and ``12`` look alike apart from the
 type) or a DOUBLE (exponent forms and very long literals).  These helpers turn
 ``schema_of_variant`` into JSON value classes.
+
+Functions take the SQL text of a variant expression (a column name such as
+``v`` or ``try_element_at(rec, 'id')``); ``*_sql`` return SQL text, the
+others a Column.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dumpwright.functions.sql import decimal, quote
+
 I64_MIN = -(2**63)
 I64_MAX = 2**63 - 1
 U64_MAX = 2**64 - 1
 
-_INT_DECIMAL = r"^DECIMAL\([0-9]+,0\)$"
+INT_DECIMAL = r"^DECIMAL\([0-9]+,0\)$"
 
 
-def integer_literal(n: int) -> Column:
-    """An exact integer literal of any size up to 38 digits, as DECIMAL(38,0)."""
-    return F.lit(Decimal(n)).cast("decimal(38,0)")
-
-
-def variant_type(v: Column) -> Column:
+def variant_type_sql(v: str) -> str:
     """Spark type name of a variant value: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID, ARRAY<..>, OBJECT<..>."""
-    return F.schema_of_variant(v)
-
+    return f"schema_of_variant({v})"
 
-def decimal_value(v: Column) -> Column:
-    """A scale-0 numeric variant value as DECIMAL(38,0)."""
-    return F.try_variant_get(v, "$", "decimal(38,0)")
 
-
-def big_integer_literal(v: Column, t: Column) -> Column:
+def big_integer_literal_sql(v: str) -> str:
     """True for an integer literal outside the signed 64-bit range.
 
     An integer literal inside the range parses as BIGINT, so a scale-0 DECIMAL
     inside it must come from a literal with a zero fraction such as ``5.0``.
     """
-    d = decimal_value(v)
-    return t.rlike(_INT_DECIMAL) & ~d.between(integer_literal(I64_MIN), integer_literal(I64_MAX))
+    d = f"try_variant_get({v}, '$', 'decimal(38,0)')"
+    return (f"({variant_type_sql(v)} RLIKE {quote(INT_DECIMAL)} "
+            f"AND NOT ({d} BETWEEN {decimal(I64_MIN)} AND {decimal(I64_MAX)}))")
 
 
-def json_type(v: Column) -> Column:
+def json_type_sql(v: str) -> str:
     """JSON value class: null, boolean, integer, number, string, array or object."""
-    t = variant_type(v)
+    t = variant_type_sql(v)
     return (
-        F.when(v.isNull(), F.lit(None))
-        .when(t == "VOID", "null")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t == "STRING", "string")
-        .when(t == "BIGINT", "integer")
-        .when(big_integer_literal(v, t), "integer")
-        .when(t.startswith("DECIMAL") | (t == "DOUBLE"), "number")
-        .when(t.startswith("ARRAY"), "array")
-        .when(t.startswith("OBJECT"), "object")
+        f"CASE WHEN {v} IS NULL THEN NULL WHEN {t} = 'VOID' THEN 'null' WHEN {t} = 'BOOLEAN' THEN 'boolean' "
+        f"WHEN {t} = 'STRING' THEN 'string' WHEN {t} = 'BIGINT' THEN 'integer' "
+        f"WHEN {big_integer_literal_sql(v)} THEN 'integer' "
+        f"WHEN startswith({t}, 'DECIMAL') OR {t} = 'DOUBLE' THEN 'number' "
+        f"WHEN startswith({t}, 'ARRAY') THEN 'array' WHEN startswith({t}, 'OBJECT') THEN 'object' END"
     )
+
+
+def variant_type(v: str) -> Column:
+    return F.expr(variant_type_sql(v))
+
+
+def json_type(v: str) -> Column:
+    return F.expr(json_type_sql(v))

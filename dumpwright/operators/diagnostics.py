@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dumpwright import schemas as S
 from dumpwright.functions.epoch import epoch_seconds
 from dumpwright.functions.json_values import json_type, variant_type
-from dumpwright.functions.records import field, string_field
+from dumpwright.functions.records import field_sql, string_field
 from dumpwright.functions.text import name_key
 
 
@@ -34,7 +34,7 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
 def field_type_census(parsed: DataFrame, kind: str) -> DataFrame:
     """Lines per (kind, field, JSON type) over lines that are single JSON objects."""
     entries = parsed.where(F.col("rec").isNotNull()).select(F.explode(F.map_entries("rec")).alias("e"))
-    typed = entries.select(F.col("e.key").alias("field"), json_type(F.col("e.value")).alias("json_type"))
+    typed = entries.select(F.col("e.key").alias("field"), json_type("e.value").alias("json_type"))
     return typed.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("records")).select(
         F.lit(kind).alias("kind"), "field", "json_type", "records"
     )
@@ -68,9 +68,10 @@ def timestamp_fallback_audit(valid: DataFrame, kind: str) -> DataFrame:
     """
     per_field = []
     for name in TIMESTAMP_FIELDS:
-        v = field(F.col("rec"), name)
-        t = variant_type(v)
-        secs = epoch_seconds(v)
+        v_sql = field_sql("rec", name)
+        v = F.expr(v_sql)
+        t = variant_type(v_sql)
+        secs = epoch_seconds(v_sql)
         s = v.cast("string")
         digits = s.rlike(r"^[+-]?[0-9]+\z") & s.try_cast("bigint").isNotNull()
         source = (
@@ -91,7 +92,7 @@ def duplicate_ids(valid: DataFrame, kind: str) -> DataFrame:
     Lines are first counted per (id, archive), which also gives the distinct
     archives without a distinct aggregate.
     """
-    rows = valid.select("path", "line_no", string_field(F.col("rec"), "id").alias("id"))
+    rows = valid.select("path", "line_no", string_field("rec", "id").alias("id"))
     per_archive = rows.groupBy("id", "path").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first"))
     agg = per_archive.groupBy("id").agg(
         F.sum("n").alias("occurrences"),
@@ -132,7 +133,7 @@ def allowlist_coverage(names: DataFrame, valid_by_kind: dict[str, DataFrame]) ->
     """Per configured name (exact string): valid comment and submission lines it selects."""
     out = names.select("name").distinct().withColumn("name_lc", name_key(F.col("name")))
     for kind, col in (("comment", "comments"), ("submission", "submissions")):
-        counts = valid_by_kind[kind].groupBy(name_key(string_field(F.col("rec"), "subreddit")).alias("name_lc")).agg(
+        counts = valid_by_kind[kind].groupBy(name_key(string_field("rec", "subreddit")).alias("name_lc")).agg(
             F.count(F.lit(1)).alias(col)
         )
         out = out.join(counts, "name_lc", "left")
@@ -176,7 +177,7 @@ def late_records(valid: DataFrame, kind: str) -> DataFrame:
     month = F.regexp_extract(file_name(F.col("path")), r"_([0-9]{4}-[0-9]{2})", 1)
     start = F.to_timestamp(F.concat(month, F.lit("-01 00:00:00Z")), "yyyy-MM-dd HH:mm:ssX")
     rows = valid.select(
-        "path", start.alias("archive_month"), epoch_timestamp(field(F.col("rec"), "created_utc")).alias("created")
+        "path", start.alias("archive_month"), epoch_timestamp(field_sql("rec", "created_utc")).alias("created")
     ).where(F.col("archive_month").isNotNull())
     return rows.groupBy("path", "archive_month").agg(
         F.count(F.lit(1)).alias("records"),

@@ -56,5 +56,5 @@ def keep_listed(
 
 def filter_subreddits(valid: DataFrame, allowlist: "DataFrame | AllowList") -> DataFrame:
     """Valid parsed records (``rec``) kept by the allow-list, with ``subreddit`` as stored."""
-    with_sub = valid.withColumn("subreddit", string_field(F.col("rec"), "subreddit"))
+    with_sub = valid.withColumn("subreddit", string_field("rec", "subreddit"))
     return keep_listed(with_sub, allowlist, "subreddit")

@@ -26,11 +26,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpwright import schemas as S
-from dumpwright.functions.json_values import I64_MAX, I64_MIN, U64_MAX
+from dumpwright.functions.epoch import epoch_in_range_sql
+from dumpwright.functions.json_values import I64_MAX, I64_MIN, INT_DECIMAL, U64_MAX
+from dumpwright.functions.sql import decimal, quote
 from dumpwright.functions.text import strip_leading_nuls
 
 _DUP_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
-_INT_DECIMAL = r"^DECIMAL\([0-9]+,0\)$"
 # A \u escape of a high surrogate not followed by a low one, or a low one not
 # preceded by a high one.  An escape is real when preceded by an even run of
 # backslashes.
@@ -38,7 +39,6 @@ _LONE_SURROGATE = (
     r"(?<!\\)(?:\\\\)*\\u[dD][89abAB][0-9a-fA-F]{2}(?!\\u[dD][c-fC-F][0-9a-fA-F]{2})"
     r"|(?<!\\)(?:\\\\)*(?<!\\u[dD][89abAB][0-9a-fA-F]{2})\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 )
-_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 _SURROGATE_ESCAPE = r"\\u[dD][89a-fA-F]"
 _EOL_MARK = "eol"
 
@@ -85,34 +85,16 @@ def _object_of(parsed: Column) -> Column:
     return F.when(F.coalesce(is_pair, F.lit(False)), first.try_cast("map<string,variant>"))
 
 
-def _sql_str(s: str) -> str:
-    """A SQL string literal."""
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _dec(n: int) -> str:
-    return f"CAST('{n}' AS DECIMAL(38,0))"
-
-
 def _type_reason_sql(allow_unknown: bool) -> str:
     """Finding for one present key as SQL over the lambda fields ``e.x`` (type code), ``e.t`` and ``e.v``."""
     x, t, v = "e.x", "e.t", "e.v"
     n = f"try_variant_get({v}, '$', 'bigint')"
     d = f"try_variant_get({v}, '$', 'decimal(38,0)')"
-    dbl = f"try_variant_get({v}, '$', 'double')"
-    s = f"cast({v} as string)"
     ints = f"{x} IN ('i32', 'i64', 'u64', 'pid')"
-    unknown = "CAST(NULL AS STRING)" if allow_unknown else _sql_str(S.UNKNOWN_FIELD)
-    wrong, out = _sql_str(S.WRONG_TYPE), _sql_str(S.OUT_OF_RANGE)
+    unknown = "CAST(NULL AS STRING)" if allow_unknown else quote(S.UNKNOWN_FIELD)
+    wrong, out = quote(S.WRONG_TYPE), quote(S.OUT_OF_RANGE)
     lo, hi = S.MIN_EPOCH_SECONDS, S.MAX_EPOCH_SECONDS
-    in_range = (
-        f"CASE WHEN {t} = 'STRING' THEN coalesce((CASE WHEN {s} RLIKE {_sql_str(_SIGNED_DIGITS)} "
-        f"THEN try_cast({s} AS BIGINT) END) BETWEEN {lo} AND {hi}, true) "
-        f"WHEN {t} = 'BIGINT' THEN {n} BETWEEN {lo} AND {hi} "
-        f"WHEN startswith({t}, 'DECIMAL') OR {t} = 'DOUBLE' THEN ({dbl} - {dbl} % 1.0) "
-        f"BETWEEN CAST({lo} AS DOUBLE) AND CAST({hi} AS DOUBLE) "
-        f"ELSE true END"
-    )
+    in_range = epoch_in_range_sql(v, lo, hi, t)
     return (
         f"CASE WHEN {x} IS NULL THEN {unknown} "
         f"WHEN {t} = 'VOID' OR {x} = 'any' THEN NULL "
@@ -123,9 +105,9 @@ def _type_reason_sql(allow_unknown: bool) -> str:
         f"WHEN {ints} AND {t} = 'BIGINT' THEN "
         f"CASE WHEN {x} = 'i32' AND NOT ({n} BETWEEN {-(2**31)} AND {2**31 - 1}) THEN {out} "
         f"WHEN {x} = 'u64' AND {n} < 0 THEN {out} END "
-        f"WHEN {ints} AND {t} RLIKE {_sql_str(_INT_DECIMAL)} THEN "
-        f"CASE WHEN {d} BETWEEN {_dec(I64_MIN)} AND {_dec(I64_MAX)} THEN {wrong} "
-        f"WHEN {x} = 'u64' AND {d} BETWEEN {_dec(0)} AND {_dec(U64_MAX)} THEN NULL "
+        f"WHEN {ints} AND {t} RLIKE {quote(INT_DECIMAL)} THEN "
+        f"CASE WHEN {d} BETWEEN {decimal(I64_MIN)} AND {decimal(I64_MAX)} THEN {wrong} "
+        f"WHEN {x} = 'u64' AND {d} BETWEEN {decimal(0)} AND {decimal(U64_MAX)} THEN NULL "
         f"ELSE {out} END "
         f"WHEN {ints} THEN {wrong} "
         f"WHEN {x} IN ('ts', 'tsc') AND NOT ({t} IN ('STRING', 'BOOLEAN', 'BIGINT', 'DOUBLE') "
@@ -141,14 +123,14 @@ def findings_sql(schema: S.RecordSchema, allow_unknown: bool, rec: str = "rec")
     Built as one SQL expression: the spec of the closed schema is a literal
     map from key to type code, and each present key is typed once.
     """
-    spec = "map(" + ", ".join(f"{_sql_str(k)}, {_sql_str(c)}" for k, c in sorted(schema.type_map().items())) + ")"
-    required = "array(" + ", ".join(_sql_str(k) for k in schema.required) + ")"
+    spec = "map(" + ", ".join(f"{quote(k)}, {quote(c)}" for k, c in sorted(schema.type_map().items())) + ")"
+    required = "array(" + ", ".join(quote(k) for k in schema.required) + ")"
     nullable = schema.required_nullable
-    may_be_null = f"k IN ({', '.join(_sql_str(k) for k in nullable)})" if nullable else "false"
+    may_be_null = f"k IN ({', '.join(quote(k) for k in nullable)})" if nullable else "false"
     missing = (
         f"transform(filter({required}, k -> NOT map_contains_key({rec}, k) "
         f"OR (is_variant_null(try_element_at({rec}, k)) AND NOT {may_be_null})), "
-        f"k -> named_struct('field', k, 'reason', {_sql_str(S.MISSING_REQUIRED)}))"
+        f"k -> named_struct('field', k, 'reason', {quote(S.MISSING_REQUIRED)}))"
     )
     typed = (
         f"transform(map_entries({rec}), e -> named_struct('k', e.key, 'v', e.value, "
@@ -158,7 +140,7 @@ def findings_sql(schema: S.RecordSchema, allow_unknown: bool, rec: str = "rec")
         f"filter(transform({typed}, e -> named_struct('field', e.k, 'reason', {_type_reason_sql(allow_unknown)})), "
         f"f -> f.reason IS NOT NULL)"
     )
-    malformed = f"array(named_struct('field', CAST(NULL AS STRING), 'reason', {_sql_str(S.MALFORMED)}))"
+    malformed = f"array(named_struct('field', CAST(NULL AS STRING), 'reason', {quote(S.MALFORMED)}))"
     return f"CASE WHEN {rec} IS NULL THEN {malformed} ELSE concat({missing}, {present}) END"
 
 

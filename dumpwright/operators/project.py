@@ -1,27 +1,28 @@
-"""Projection of valid raw records onto the stored table layouts."""
+"""Projection of valid raw records onto the stored table layouts.
 
-from __future__ import annotations
+Each layout is a list of SQL expressions over the parsed record ``rec``, so a
+projection is a single ``selectExpr``.
+"""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from __future__ import annotations
 
-from dumpwright.functions.epoch import epoch_timestamp
-from dumpwright.functions.records import bool_field, field, int_field, parent_id_text, string_field
+from pyspark.sql import DataFrame
 
+from dumpwright.functions.epoch import epoch_timestamp_sql
+from dumpwright.functions.records import bool_field_sql, field_sql, int_field_sql, parent_id_sql, string_field_sql
 
-def _rec() -> Column:
-    return F.col("rec")
+REC = "rec"
 
 
-def _ts(name: str) -> Column:
-    return epoch_timestamp(field(_rec(), name)).alias(name)
+def _ts(name: str) -> str:
+    return f"{epoch_timestamp_sql(field_sql(REC, name))} AS {name}"
 
 
-def _s(name: str) -> Column:
-    return string_field(_rec(), name).alias(name)
+def _s(name: str) -> str:
+    return f"{string_field_sql(REC, name)} AS {name}"
 
 
-def submission_columns() -> list[Column]:
+def submission_columns() -> list[str]:
     """The 16 stored submission columns, in declared order.
 
     ``domain`` and ``stickied`` get their defaults ('' and false) when null or
@@ -29,16 +30,16 @@ def submission_columns() -> list[Column]:
     """
     return [
         _s("author"), _ts("created_utc"),
-        F.coalesce(string_field(_rec(), "domain"), F.lit("")).alias("domain"),
-        _ts("edited"), _s("id"), bool_field(_rec(), "is_self").alias("is_self"),
-        int_field(_rec(), "num_comments", "int").alias("num_comments"), _s("permalink"),
-        _ts("retrieved_on"), int_field(_rec(), "score", "bigint").alias("score"), _s("selftext"),
-        F.coalesce(bool_field(_rec(), "stickied"), F.lit(False)).alias("stickied"), _s("subreddit"),
-        F.lit(None).cast("string").alias("subreddit_id"), _s("title"), _s("url"),
+        f"coalesce({string_field_sql(REC, 'domain')}, '') AS domain",
+        _ts("edited"), _s("id"), f"{bool_field_sql(REC, 'is_self')} AS is_self",
+        f"{int_field_sql(REC, 'num_comments', 'INT')} AS num_comments", _s("permalink"),
+        _ts("retrieved_on"), f"{int_field_sql(REC, 'score', 'BIGINT')} AS score", _s("selftext"),
+        f"coalesce({bool_field_sql(REC, 'stickied')}, false) AS stickied", _s("subreddit"),
+        "CAST(NULL AS STRING) AS subreddit_id", _s("title"), _s("url"),
     ]
 
 
-def comment_columns() -> list[Column]:
+def comment_columns() -> list[str]:
     """The 11 stored comment columns, in declared order.
 
     ``parent_id`` is text ('unknown-n' for an integer, '' when null or absent)
@@ -46,13 +47,13 @@ def comment_columns() -> list[Column]:
     """
     return [
         _s("author"), _s("body"), _ts("created_utc"), _ts("edited"), _s("id"), _s("link_id"),
-        parent_id_text(_rec()).alias("parent_id"),
-        F.coalesce(string_field(_rec(), "permalink"), F.lit("")).alias("permalink"),
-        _ts("retrieved_on"), int_field(_rec(), "score", "int").alias("score"), _s("subreddit"),
+        f"{parent_id_sql(REC)} AS parent_id",
+        f"coalesce({string_field_sql(REC, 'permalink')}, '') AS permalink",
+        _ts("retrieved_on"), f"{int_field_sql(REC, 'score', 'INT')} AS score", _s("subreddit"),
     ]
 
 
-def submission_small_columns() -> list[Column]:
+def submission_small_columns() -> list[str]:
     return [_s("author"), _ts("created_utc"), _s("id"), _s("subreddit")]
 
 
@@ -65,7 +66,7 @@ _COLUMNS = {
 
 def project(records: DataFrame, layout: str, keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
     """Map records (with a ``rec`` column) to a stored layout, keeping the ``keep`` columns first."""
-    return records.select(*keep, *_COLUMNS[layout]())
+    return records.selectExpr(*keep, *_COLUMNS[layout]())
 
 
 def project_submissions(records: DataFrame) -> DataFrame:
@@ -82,8 +83,8 @@ def project_submissions_small(records: DataFrame) -> DataFrame:
 
 def fill_defaults(records: DataFrame) -> DataFrame:
     """``path, line_no, domain, stickied`` with the defaults of absent or null values."""
-    return records.select(
+    return records.selectExpr(
         "path", "line_no",
-        F.coalesce(string_field(_rec(), "domain"), F.lit("")).alias("domain"),
-        F.coalesce(bool_field(_rec(), "stickied"), F.lit(False)).alias("stickied"),
+        f"coalesce({string_field_sql(REC, 'domain')}, '') AS domain",
+        f"coalesce({bool_field_sql(REC, 'stickied')}, false) AS stickied",
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dumpwright import schemas as S
 from dumpwright.functions.epoch import epoch_seconds_unsigned, epoch_timestamp
-from dumpwright.functions.records import field, string_field
+from dumpwright.functions.records import field_sql, string_field
 from dumpwright.functions.text import strip_leading_nuls as _strip
 from dumpwright.operators import audit, diagnostics, progress
 from dumpwright.operators.dedupe import first_per_key
@@ -214,18 +214,16 @@ def duplicate_ids(spark: SparkSession, d: str) -> DataFrame:
 
 def normalize_timestamps(spark: SparkSession, d: str) -> DataFrame:
     """Valid comment lines with their three epoch fields as UTC timestamps of whole seconds."""
-    rec = F.col("rec")
     return _valid(spark, d, "comment").select(
-        "path", "line_no", *[epoch_timestamp(field(rec, c)).alias(c) for c in ("created_utc", "edited", "retrieved_on")]
+        "path", "line_no", *[epoch_timestamp(field_sql("rec", c)).alias(c) for c in ("created_utc", "edited", "retrieved_on")]
     )
 
 
 def to_epoch_seconds(spark: SparkSession, d: str) -> DataFrame:
     """Valid submission lines with their three epoch fields as unsigned seconds."""
-    rec = F.col("rec")
     return _valid(spark, d, "submission").select(
         "path", "line_no",
-        *[epoch_seconds_unsigned(field(rec, c)).alias(c) for c in ("created_utc", "edited", "retrieved_on")],
+        *[epoch_seconds_unsigned(field_sql("rec", c)).alias(c) for c in ("created_utc", "edited", "retrieved_on")],
     )
 
 
@@ -246,7 +244,7 @@ def build_allowlist(spark: SparkSession, d: str) -> DataFrame:
 
 def filter_subreddits(spark: SparkSession, d: str) -> DataFrame:
     """Valid comment lines of listed communities."""
-    return _kept(spark, d, "comment").select("path", "line_no", string_field(F.col("rec"), "id").alias("id"), "subreddit")
+    return _kept(spark, d, "comment").select("path", "line_no", string_field("rec", "id").alias("id"), "subreddit")
 
 
 def project_submissions(spark: SparkSession, d: str) -> DataFrame:

@@ -34,7 +34,7 @@ def _variants(spark, values):
 @given(st.lists(VALUES, min_size=50, max_size=200))
 def test_epoch_seconds(spark, values):
     got = {r["i"]: (r["s"], r["u"]) for r in _variants(spark, values).select(
-        "i", epoch_seconds(F.col("v")).alias("s"), epoch_seconds_unsigned(F.col("v")).alias("u")).collect()}
+        "i", epoch_seconds("v").alias("s"), epoch_seconds_unsigned("v").alias("u")).collect()}
     for i, v in enumerate(values):
         assert got[i][0] == E.pv.epoch_seconds(v), v
         assert Decimal(got[i][1]) == E.u64(v), v
@@ -57,7 +57,7 @@ def test_json_type(spark, values):
             return "string"
         return "array" if isinstance(v, list) else "object"
 
-    got = {r["i"]: r["t"] for r in _variants(spark, values).select("i", json_type(F.col("v")).alias("t")).collect()}
+    got = {r["i"]: r["t"] for r in _variants(spark, values).select("i", json_type("v").alias("t")).collect()}
     for i, v in enumerate(values):
         assert got[i] == plain(v), v
 
