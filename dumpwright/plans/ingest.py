@@ -89,7 +89,7 @@ def ingest_manifest(
         if summary and kind == "submission":
             rows = staged.where("valid").select("path", *S.SUBMISSIONS_SMALL.schema.fieldNames())
             write_partitioned_replace(rows.withColumn("archive", F.col("path")).drop("path"),
-                                      f"{targets.root}/submissions_small_by_archive", ["archive"])
+                                      targets.summary_by_archive, ["archive"])
         counts.append(load_staged(staged, kind, targets, work, strategy=strategy).counts)
     loaded = counts[0].unionByName(counts[1])
 

@@ -50,6 +50,21 @@ class Targets:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def summary_by_archive(self) -> str:
+        """Summary rows written by the archive job, one folder per archive (a retry replaces it)."""
+        return f"{self.root}/submissions_small_by_archive"
+
+    def read_summary(self) -> DataFrame:
+        """The keyless summary: appended rows plus those the archive job wrote per archive."""
+        from dumpwright.sinks import fs
+
+        cols = S.SUBMISSIONS_SMALL.schema.fieldNames()
+        out = self.table("submissions_small").read()
+        if fs.exists(self.spark, self.summary_by_archive):
+            out = out.unionByName(self.spark.read.parquet(self.summary_by_archive).select(*cols))
+        return out
+
     def read_quarantine(self) -> DataFrame:
         from dumpwright.sinks import fs
 
