@@ -157,3 +157,18 @@ def test_on_error_fail_aborts_before_writing(spark, sf001, scratch):
     with pytest.raises(ValueError, match="rejected submission line"):
         load_lines(lines, "submission", allow, targets, scratch + "/wf", on_error="fail")
     assert targets.for_kind("submission").read().count() == 0
+
+
+def test_upsert_comments_last_wins_in_declared_layout(spark, sf001, valid_comments):
+    last = E.first_kept(valid_comments, _names(spark, sf001), E.comment_row, last=True)
+    stored = read_table(spark, sf001, "stored_comments")
+    got = jobs.upsert_comments(spark, sf001)
+    assert got.columns == S.COMMENTS.schema.fieldNames()
+    rows = {r["id"]: tuple(r) for r in got.collect()}
+    stored_ids = {r["id"] for r in stored.select("id").collect()}
+    assert set(rows) == stored_ids | set(last)
+    for i, want in last.items():
+        assert tuples([rows[i]]) == tuples([want])
+    untouched = got.join(stored.select("id"), "id", "left_semi").where(~F.col("id").isin(list(last)))
+    assert untouched.where(F.col("permalink").isNotNull()).count() == 0
+    assert dict(got.dtypes)["score"] == "int"
