@@ -118,10 +118,17 @@ QUARANTINE = "quarantine"
 FAIL = "fail"
 
 
-def write_quarantine(staged: DataFrame, kind: str, targets: Targets, on_error: str = QUARANTINE) -> None:
-    """Write the findings of rejected lines, replacing each archive's earlier findings.
+NO_BATCH = -1
 
-    With ``on_error="fail"`` the first rejected line aborts the load instead,
+
+def write_quarantine(
+    staged: DataFrame, kind: str, targets: Targets, on_error: str = QUARANTINE, batch: int = NO_BATCH
+) -> None:
+    """Write the findings of rejected lines, partitioned by kind, archive and stream batch.
+
+    A retry of the same unit of work replaces its own partitions: an archive
+    of a batch job (``batch`` -1), or one micro-batch of a stream.  With
+    ``on_error="fail"`` the first rejected line aborts the load instead,
     before anything is written.
     """
     if on_error not in (QUARANTINE, FAIL):
@@ -132,7 +139,8 @@ def write_quarantine(staged: DataFrame, kind: str, targets: Targets, on_error: s
         if bad:
             r = bad[0]
             raise ValueError(f"rejected {kind} line {r['path']}:{r['line_no']}: {r['reason']} ({r['field']})")
-    write_partitioned_replace(rows.withColumn("archive", F.col("path")), targets.quarantine, ["kind", "archive"])
+    rows = rows.withColumn("archive", F.col("path")).withColumn("batch", F.lit(batch).cast("bigint"))
+    write_partitioned_replace(rows, targets.quarantine, ["kind", "archive", "batch"])
 
 
 def report_drift(target: ParquetTable, spec: S.TableSpec) -> list[tuple]:

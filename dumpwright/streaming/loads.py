@@ -20,14 +20,11 @@ is the earliest recorded, so a replayed batch changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dumpwright import schemas as S
-from dumpwright.operators.diagnostics import diagnose_rejects
 from dumpwright.operators.filter import resolve
-from dumpwright.plans.load import FIRST_WINS, Targets, load_staged, stage_outcomes
+from dumpwright.plans.load import FIRST_WINS, Targets, load_staged, stage_outcomes, write_quarantine
 from dumpwright.sinks import fs
-from dumpwright.sinks.parquet import write_partitioned_replace
 from dumpwright.sources.tables import LINE_TABLES, spread
 
 
@@ -56,8 +53,7 @@ def load_micro_batch(batch: DataFrame, batch_id: int, kind: str, allowlist: Data
                      work: str, allow_unknown: bool = False) -> None:
     here = f"{work}/batch={batch_id}"
     staged = stage_outcomes(spread(batch), kind, allowlist, f"{here}/outcomes", allow_unknown=allow_unknown)
-    rejects = diagnose_rejects(staged, kind).withColumn("batch", F.lit(batch_id))
-    write_partitioned_replace(rejects, targets.quarantine, ["kind", "batch"])
+    write_quarantine(staged, kind, targets, batch=batch_id)
     load_staged(staged, kind, targets, here, strategy=FIRST_WINS)
 
 
