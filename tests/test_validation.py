@@ -146,3 +146,16 @@ def test_one_parse_per_line(spark, sf001):
     # One strict parse, and one lenient parse guarded for lines the strict one rejects.
     assert plan.count("parseJson") == 2
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_load_plan_stays_in_the_jvm(spark, sf001):
+    from dumpwright.operators.filter import build_allowlist
+    from dumpwright.plans.load import line_outcomes
+    from dumpwright.sources.tables import read_table
+
+    allow = build_allowlist(read_table(spark, sf001, "subreddit_allowlist"))
+    plan = line_outcomes(read_lines(spark, sf001, "comment"), "comment", allow)._jdf.queryExecution() \
+        .executedPlan().toString()
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "PythonUDF"):
+        assert python_node not in plan
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan  # the short allow-list is a literal set
