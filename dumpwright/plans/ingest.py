@@ -75,7 +75,11 @@ def ingest_manifest(
     kinds = pending.select("path", "kind", "resume_after")
     scan_archives(pending).join(kinds, "path").write.mode("overwrite").partitionBy("kind").parquet(f"{work}/scan")
     scanned = spark.read.parquet(f"{work}/scan")
-    status = scan_status(scanned)
+    # One status row per archive, kept as its own small table: its size is
+    # known to the planner, so joining lines with it broadcasts it instead of
+    # shuffling every line by archive (a hot archive would be one skewed task).
+    scan_status(scanned).write.mode("overwrite").parquet(f"{work}/status")
+    status = spark.read.parquet(f"{work}/status")
     complete = status.where(F.col("status") == COMPLETE).select("path")
 
     counts = []
