@@ -159,3 +159,43 @@ def test_load_plan_stays_in_the_jvm(spark, sf001):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "PythonUDF"):
         assert python_node not in plan
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan  # the short allow-list is a literal set
+
+
+def _random_value():
+    from hypothesis import strategies as st
+
+    scalars = st.one_of(
+        st.none(), st.booleans(), st.integers(min_value=-(2**70), max_value=2**70),
+        st.floats(allow_nan=False, allow_infinity=False, width=64), st.text(max_size=6),
+        st.from_regex(r"\A[+-]?[0-9]{1,21}\Z"),
+    )
+    return st.recursive(scalars, lambda inner: st.one_of(st.lists(inner, max_size=2),
+                                                         st.dictionaries(st.text(max_size=3), inner, max_size=2)),
+                        max_leaves=4)
+
+
+def _random_lines():
+    from hypothesis import strategies as st
+
+    keys = st.sampled_from(sorted(S.COMMENT.fields) + ["surprise", "ID", "Score"])
+    record = st.dictionaries(keys, _random_value(), max_size=14)
+    base = st.builds(lambda r, extra: {**{k: v for k, v in COMMENT.items()}, **r} if extra else r,
+                     record, st.booleans())
+    tail = st.sampled_from(["", " ", "\r", " x", ",", "}"])
+    return st.lists(st.tuples(base, tail), min_size=60, max_size=120)
+
+
+def test_random_records_match_plain_validator(spark):
+    from hypothesis import given, settings
+
+    @settings(max_examples=4, deadline=None)
+    @given(_random_lines())
+    def check(items):
+        # Generated records, made up for the test: schema keys with values of random JSON types.
+        lines = [json.dumps(r, separators=(",", ":")) + tail for r, tail in items]
+        got = _validate(spark, lines, "comment")
+        for line, (valid, reasons) in zip(lines, got):
+            want_valid, want_reasons, _ = plain_validator.validate(line, "comment")
+            assert (valid, reasons) == (want_valid, want_reasons), line
+
+    check()
