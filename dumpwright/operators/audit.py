@@ -58,12 +58,17 @@ def _data_files(df: DataFrame) -> list[str]:
 
 
 def _file_sizes(spark: SparkSession, files: list[str]) -> int:
+    """Total bytes of the given data files, listing each folder once (metadata only)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    wanted = {str(jvm.org.apache.hadoop.fs.Path(f)) for f in files}
+    folders = {f.rsplit("/", 1)[0] for f in wanted}
     total = 0
-    for f in files:
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += int(p.getFileSystem(conf).getFileStatus(p).getLen())
+    for folder in folders:
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        for st in p.getFileSystem(conf).listStatus(p):
+            if str(st.getPath()) in wanted:
+                total += int(st.getLen())
     return total
 
 
