@@ -37,3 +37,12 @@ def test_jdbc_statements():
     assert "WHERE NOT EXISTS (SELECT 1 FROM submissions t WHERE t.id = s.id)" in merge
     derby = merge_sql(S.COMMENTS, "comments", "stage", DERBY)
     assert "t.id = CAST(s.id AS VARCHAR(1024))" in derby
+
+
+def test_run_folders_live_under_the_checkpoint_folder(spark):
+    from dumpwright.session import checkpoint_root, run_folder
+
+    root = checkpoint_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    a, b = run_folder(spark, "job"), run_folder(spark, "job")
+    assert a != b and a.startswith(root + "/job-") and b.startswith(root + "/job-")
