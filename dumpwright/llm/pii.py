@@ -146,8 +146,8 @@ def find(docs: DataFrame, text: str = "text", key: str = "doc_id", support: int
 def mask(docs: DataFrame, text: str = "text", key: str = "doc_id", **search) -> DataFrame:
     """``docs`` with every span in the text replaced by its kind in angle brackets. Of overlapping spans the first stays."""
     kinds = [*PATTERNS, "other"]
-    tagged = F.array_sort(F.concat(*[F.transform(k, lambda s, k=k: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), F.lit(f"<{k}>").alias("tag"))) for k in kinds]))
+    tagged = F.array_sort(F.concat(*[F.expr(
+        f"transform({kind}, s -> named_struct('start', s.start, 'end', s.end, 'tag', '<{kind}>'))") for kind in kinds]))
     marks = (find(docs, text, key, **search).select(F.col(key).alias("_key"), "text_hash", tagged.alias("_spans"))
              .where(F.size("_spans") > 0).dropDuplicates(["_key", "text_hash"]))
 

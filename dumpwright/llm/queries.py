@@ -75,8 +75,8 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and positions of the personal data in every document."""
     def places(kinds: list[str]):
-        return F.concat_ws(",", *[F.transform(kind, lambda s, kind=kind: F.concat_ws(
-            ":", F.lit(kind), s["start"], s["end"])) for kind in kinds])
+        return F.concat_ws(",", *[F.expr(
+            f"transform({kind}, s -> concat_ws(':', '{kind}', s.start, s.end))") for kind in kinds])
 
     base = list(pii.PATTERNS)
     return pii.find(table(spark, tables_dir, "documents")).select(
