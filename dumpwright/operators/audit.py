@@ -6,6 +6,8 @@ import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,8 +55,12 @@ def schema_drift(spark: SparkSession, tables: list[tuple[DataFrame, TableSpec]])
     return spark.createDataFrame(rows, DRIFT_SCHEMA)
 
 
+#: Parquet footers that one task reads.
+FOOTERS_PER_TASK = 16
+
+
 def _data_files(df: DataFrame) -> list[str]:
-    return [p for p in df.inputFiles() if not p.rsplit("/", 1)[-1].startswith(("_", "."))]
+    return [unquote(p) for p in df.inputFiles() if not p.rsplit("/", 1)[-1].startswith(("_", "."))]
 
 
 def _file_sizes(spark: SparkSession, files: list[str]) -> int:
@@ -103,7 +109,7 @@ def table_stats_estimate(spark: SparkSession, tables: list[tuple[str, DataFrame]
     ship_by_value(sys.modules[__name__])
     files = [(name, f) for name, df in tables for f in _data_files(df)]
     listing = spark.createDataFrame(files, "target string, file string")
-    per_file = listing.repartition(max(1, min(len(files), 1000))).mapInArrow(
+    per_file = listing.repartition(len(files) // FOOTERS_PER_TASK + 1).mapInArrow(
         _footer_rows, "target string, rows bigint"
     )
     names = spark.createDataFrame([(n,) for n, _ in tables], "target string")

@@ -8,53 +8,29 @@ from pyspark.sql import functions as F
 from dumpwright.functions.records import string_field
 from dumpwright.functions.text import name_key
 
-# Allow-lists up to this many distinct names are inlined as a literal set
-# (constant-folded into the filter, no join); longer ones are joined.
-INLINE_ALLOWLIST_LIMIT = 10_000
-
-
 def build_allowlist(names: DataFrame, column: str = "name") -> DataFrame:
     """Distinct lower-cased names (``name_lc``).  White space is kept; no wildcard."""
     return names.select(name_key(F.col(column)).alias("name_lc")).where(F.col("name_lc").isNotNull()).distinct()
 
 
-class AllowList:
-    """A built allow-list, resolved once: a literal name set when short, else the table for a join."""
-
-    def __init__(self, names: DataFrame):
-        self.table = names
-        # A size probe, not a cap: more names than the limit switch to the join.
-        rows = names.limit(INLINE_ALLOWLIST_LIMIT + 1).collect()
-        self.names = None if len(rows) > INLINE_ALLOWLIST_LIMIT else [r["name_lc"] for r in rows]
-
-
-def resolve(allowlist: "DataFrame | AllowList") -> AllowList:
-    return allowlist if isinstance(allowlist, AllowList) else AllowList(allowlist)
-
-
 def keep_listed(
-    records: DataFrame, allowlist: "DataFrame | AllowList", subreddit_col: str = "subreddit", flag: str | None = None
+    records: DataFrame, allowlist: DataFrame, subreddit_col: str = "subreddit", flag: str | None = None
 ) -> DataFrame:
     """Rows whose lower-cased ``subreddit_col`` equals a listed ``name_lc`` exactly.
 
     An empty allow-list keeps nothing.  With ``flag`` every row is returned and
-    the match is a boolean column of that name instead.
+    the match is a boolean column of that name instead.  Spark broadcasts the
+    list as long as its measured size allows.
     """
     key = name_key(F.col(subreddit_col))
-    resolved = resolve(allowlist)
-    names, allowlist = resolved.names, resolved.table
-    if names is not None:
-        cond = key.isin(names) if names else F.lit(False)
-        cond = F.coalesce(cond, F.lit(False))
-        return records.withColumn(flag, cond) if flag else records.where(cond)
+    names = allowlist.select("name_lc").distinct()
     if flag:
-        marks = allowlist.select("name_lc", F.lit(True).alias("_listed"))
-        j = records.join(marks, key == F.col("name_lc"), "left")
+        j = records.join(names.withColumn("_listed", F.lit(True)), key == F.col("name_lc"), "left")
         return j.withColumn(flag, F.coalesce(F.col("_listed"), F.lit(False))).drop("name_lc", "_listed")
-    return records.join(allowlist, key == F.col("name_lc"), "left_semi")
+    return records.join(names, key == F.col("name_lc"), "left_semi")
 
 
-def filter_subreddits(valid: DataFrame, allowlist: "DataFrame | AllowList") -> DataFrame:
+def filter_subreddits(valid: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Valid parsed records (``rec``) kept by the allow-list, with ``subreddit`` as stored."""
     with_sub = valid.withColumn("subreddit", string_field("rec", "subreddit"))
     return keep_listed(with_sub, allowlist, "subreddit")

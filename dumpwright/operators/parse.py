@@ -20,6 +20,7 @@ read it without parsing again.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,15 +33,9 @@ from dumpwright.functions.sql import decimal, quote
 from dumpwright.functions.text import strip_leading_nuls
 
 _DUP_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
-# A \u escape of a high surrogate not followed by a low one, or a low one not
-# preceded by a high one.  An escape is real when preceded by an even run of
-# backslashes.
-_LONE_SURROGATE = (
-    r"(?<!\\)(?:\\\\)*\\u[dD][89abAB][0-9a-fA-F]{2}(?!\\u[dD][c-fC-F][0-9a-fA-F]{2})"
-    r"|(?<!\\)(?:\\\\)*(?<!\\u[dD][89abAB][0-9a-fA-F]{2})\\u[dD][c-fC-F][0-9a-fA-F]{2}"
-)
+# Escaped backslashes and whole surrogate pairs.  A surrogate escape that is left without them is a lone one.
+_NO_LONE_SURROGATE = r"\\\\|\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 _SURROGATE_ESCAPE = r"\\u[dD][89a-fA-F]"
-_EOL_MARK = "eol"
 
 PARSED_COLUMNS = ["path", "line_no", "line", "rec", "findings", "valid"]
 
@@ -72,15 +67,16 @@ def barrier(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
-def _wrapped(text: Column) -> Column:
+def _wrapped(text: Column, mark: str) -> Column:
     # Wrapping the line as the first element of a two-element array makes any
     # text after the object visible: the parse then fails or yields another size.
-    return F.concat(F.lit("["), text, F.lit(',"' + _EOL_MARK + '"]'))
+    # The mark behind it is new for each plan, so no line can hold it.
+    return F.concat(F.lit("["), text, F.lit(f',"{mark}"]'))
 
 
-def _object_of(parsed: Column) -> Column:
+def _object_of(parsed: Column, mark: str) -> Column:
     arr = parsed.try_cast("array<variant>")
-    is_pair = (F.size(arr) == 2) & (F.try_element_at(arr, F.lit(2)).cast("string") == _EOL_MARK)
+    is_pair = (F.size(arr) == 2) & (F.try_element_at(arr, F.lit(2)).cast("string") == mark)
     first = F.try_element_at(arr, F.lit(1))
     return F.when(F.coalesce(is_pair, F.lit(False)), first.try_cast("map<string,variant>"))
 
@@ -158,8 +154,16 @@ def parse_records(
     as ``map<string, variant>`` (NULL when malformed), ``findings`` is an
     array of ``(field, reason)`` and ``line`` is kept for rejected lines only.
     """
-    schema = S.RECORD_SCHEMAS[kind]
-    spark = lines.sparkSession
+    recs = parse_objects(lines)
+    out = recs.withColumn("findings", F.expr(findings_sql(S.RECORD_SCHEMAS[kind], allow_unknown))).withColumn(
+        "valid", F.size("findings") == 0)
+    # Only rejected lines keep their raw text (for the quarantine); valid ones carry the parsed record.
+    return barrier(out.withColumn("line", F.when(~F.col("valid"), F.col("line"))).select(*PARSED_COLUMNS))
+
+
+def parse_objects(lines: DataFrame) -> DataFrame:
+    """``path, line_no, line, rec`` of raw lines; ``rec`` is NULL unless the line is one well-formed JSON object."""
+    spark, mark = lines.sparkSession, uuid.uuid4().hex
     text = strip_leading_nuls(F.col("line"))
     has_utf8_flag = "utf8_valid" in lines.columns
     base = lines.select(
@@ -168,7 +172,7 @@ def parse_records(
         text.alias("_text"),
     )
     with _variant_duplicate_keys(spark, False):
-        strict = base.withColumn("_strict", F.try_parse_json(_wrapped(F.col("_text"))))
+        strict = base.withColumn("_strict", F.try_parse_json(_wrapped(F.col("_text"), mark)))
     keys = F.json_object_keys(F.col("_text"))
     no_top_level_repeat = F.coalesce(F.size(keys) == F.size(F.array_distinct(keys)), F.lit(False))
     with _variant_duplicate_keys(spark, True):
@@ -178,19 +182,17 @@ def parse_records(
             "_parsed",
             F.coalesce(
                 F.col("_strict"),
-                F.when(no_top_level_repeat, F.try_parse_json(_wrapped(F.col("_text")))),
+                F.when(no_top_level_repeat, F.try_parse_json(_wrapped(F.col("_text"), mark))),
             ),
         )
-    # The full check looks behind every escape; the cheap guard skips lines without surrogate escapes.
-    lone_surrogate = F.col("_text").rlike(_SURROGATE_ESCAPE) & F.col("_text").rlike(_LONE_SURROGATE)
-    recs = barrier(both.select(
+    # The full check rewrites the text; the cheap guard skips lines without surrogate escapes.
+    lone_surrogate = F.col("_text").rlike(_SURROGATE_ESCAPE) & F.regexp_replace(
+        "_text", _NO_LONE_SURROGATE, " ").rlike(_SURROGATE_ESCAPE)
+    return barrier(both.select(
         "path", "line_no", "line",
-        F.when(F.col("_utf8") & ~F.coalesce(lone_surrogate, F.lit(False)), _object_of(F.col("_parsed")))
+        F.when(F.col("_utf8") & ~F.coalesce(lone_surrogate, F.lit(False)), _object_of(F.col("_parsed"), mark))
         .alias("rec"),
     ))
-    out = recs.withColumn("findings", F.expr(findings_sql(schema, allow_unknown))).withColumn("valid", F.size("findings") == 0)
-    # Only rejected lines keep their raw text (for the quarantine); valid ones carry the parsed record.
-    return barrier(out.withColumn("line", F.when(~F.col("valid"), F.col("line"))).select(*PARSED_COLUMNS))
 
 
 def reasons_of(findings: Column) -> Column:

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from dumpwright import schemas as S
 from dumpwright.operators import progress
 from dumpwright.plans.ledger import Ledger
-from dumpwright.operators.filter import resolve
-from dumpwright.plans.load import INSERT_IGNORE, QUARANTINE, Targets, load_staged, stage_outcomes, write_quarantine
-from dumpwright.sinks.parquet import write_partitioned_replace
+from dumpwright.plans.load import (
+    INSERT_IGNORE, QUARANTINE, Targets, load_staged, stage_outcomes, write_per_unit, write_quarantine,
+)
 from dumpwright.sources.tables import spread
 from dumpwright.sources.archives import (
     COMPLETE,
@@ -71,7 +71,6 @@ def ingest_manifest(
     pending = spark.read.parquet(f"{work}/pending")
 
     # Decode each pending archive once; stage lines and status rows by record kind.
-    allow = resolve(allowlist)
     kinds = pending.select("path", "kind", "resume_after")
     scan_archives(pending).join(kinds, "path").write.mode("overwrite").partitionBy("kind").parquet(f"{work}/scan")
     scanned = spark.read.parquet(f"{work}/scan")
@@ -88,12 +87,14 @@ def ingest_manifest(
         lines = spread(scanned_lines(scanned.where(F.col("kind") == kind)))
         todo = lines.join(complete, "path", "left_semi").where(F.col("line_no") > F.col("resume_after"))
         part = todo.select("path", "line_no", "line", "utf8_valid")
-        staged = stage_outcomes(part, kind, allow, f"{work}/outcomes_{kind}", allow_unknown=allow_unknown)
-        write_quarantine(staged, kind, targets, on_error)
+        staged = stage_outcomes(part, kind, allowlist, f"{work}/outcomes_{kind}", allow_unknown=allow_unknown)
+        # The rest of a part-read archive is a unit of its own, beside the part read before.
+        units = (pending.where(F.col("kind") == kind).join(complete, "path")
+                 .select("path", F.col("resume_after").alias("batch")))
+        write_quarantine(staged, kind, targets, on_error, units=units)
         if summary and kind == "submission":
             rows = staged.where("valid").select("path", *S.SUBMISSIONS_SMALL.schema.fieldNames())
-            write_partitioned_replace(rows.withColumn("archive", F.col("path")).drop("path"),
-                                      targets.summary_by_archive, ["archive"])
+            write_per_unit(rows, units, targets.summary_by_archive)
         counts.append(load_staged(staged, kind, targets, work, strategy=strategy).counts)
     loaded = counts[0].unionByName(counts[1])
 
@@ -107,9 +108,8 @@ def ingest_manifest(
         F.col("path").alias("fname"), F.lit(0).cast("bigint").alias("total_lines"),
         F.lit(0).cast("bigint").alias("total_read"), F.lit(False).alias("is_done"))
     damaged_rows = status.where(F.col("status") == DAMAGED).select("path", "error")
-    # Log a sample; the full list stays in the report and the ledger.
-    for r in damaged_rows.limit(100).collect():
-        log.warning("damaged archive left pending: %s (%s)", r["path"], r["error"])
+    if n := damaged_rows.count():
+        log.warning("%d damaged archives left pending; %s/status lists them with their errors", n, work)
     ledger.record(done.unionByName(empty_done).unionByName(damaged))
 
     report = (

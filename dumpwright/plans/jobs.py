@@ -25,10 +25,12 @@ from dumpwright.operators.dedupe import first_per_key
 from dumpwright.operators.filter import build_allowlist as _build_allowlist
 from dumpwright.operators.filter import filter_subreddits as _filter_subreddits
 from dumpwright.operators.keyed import insert_ignore, skip_existing
-from dumpwright.operators.parse import parse_records, valid_records, validation_report
+from dumpwright.operators.parse import parse_objects, parse_records, valid_records, validation_report
 from dumpwright.operators.project import fill_defaults as _fill_defaults
 from dumpwright.operators.project import project
-from dumpwright.plans.load import INSERT_IGNORE, UPSERT, Targets, check_strategy, load_lines, report_drift
+from dumpwright.plans.load import (
+    INSERT_IGNORE, UPSERT, Targets, check_strategy, load_lines, report_drift, stage_outcomes,
+)
 from dumpwright.session import run_folder
 from dumpwright.sinks.parquet import write_partitioned_replace
 from dumpwright.sources.archives import misrouted_archives as _misrouted
@@ -188,7 +190,7 @@ def unknown_field_census(spark: SparkSession, d: str) -> DataFrame:
 
 def field_type_census(spark: SparkSession, d: str) -> DataFrame:
     """JSON value types per top-level field and record kind."""
-    parts = [diagnostics.field_type_census(_parsed(spark, d, k), k) for k in KINDS]
+    parts = [diagnostics.field_type_census(parse_objects(read_lines(spark, d, k)), k) for k in KINDS]
     return parts[0].unionByName(parts[1])
 
 
@@ -394,11 +396,10 @@ def subreddit_comment_counts(spark: SparkSession, d: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, d: str) -> DataFrame:
     """Every line of every archive counted as rejected, filtered out, duplicate or inserted (empty targets)."""
-    from dumpwright.plans.load import line_outcomes
-
+    work = run_folder(spark, "load_reconciliation")
     parts = []
     for kind in KINDS:
-        out = line_outcomes(read_lines(spark, d, kind), kind, _allowlist(spark, d))
+        out = stage_outcomes(read_lines(spark, d, kind), kind, _allowlist(spark, d), f"{work}/{kind}")
         first = first_per_key(out.where("kept").select("path", "line_no", "id"))
         parts.append(diagnostics.reconcile_counts(out.select("path", "valid", "kept"), first))
     return parts[0].unionByName(parts[1])
@@ -414,12 +415,29 @@ def resume_interrupted_load(spark: SparkSession, d: str) -> DataFrame:
     lines = read_lines(spark, d, "comment")
     todo = progress.resume_lines(lines, ledger.current())
     load_lines(todo, "comment", _allowlist(spark, d), targets, targets.root + "/_work")
-    read_paths = todo.select("path").distinct()
+    # An archive whose saved line was its last one has nothing left to read, and is done as well.
+    done = ledger.current().where("is_done").select(F.col("fname").alias("path"))
+    read_paths = lines.select("path").distinct().join(done, "path", "left_anti")
     ledger.record(progress.file_progress(lines.join(read_paths, "path", "left_semi"))
                   .select(F.col("path").alias("fname"), "total_lines", "total_read", "is_done"))
     return targets.for_kind("comment").read()
 
 
+def thread_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Per submission the comments it states and the comments loaded for it, to find gaps in the archives.
+
+    Loaded comments without a loaded submission are counted under its id too.
+    """
+    submissions = load_submission_lines(spark, d).select(
+        F.col("id").alias("submission_id"), "num_comments", F.lit(True).alias("loaded"))
+    counts = (load_comment_lines(spark, d).where(F.col("link_id").startswith("t3_"))
+              .groupBy(F.expr("substring(link_id, 4)").alias("submission_id")).agg(F.count("*").alias("comments")))
+    joined = submissions.join(counts, "submission_id", "full")
+    comments = F.coalesce("comments", F.lit(0).cast("bigint"))
+    return joined.select("submission_id", F.coalesce("loaded", F.lit(False)).alias("loaded"), "num_comments",
+                         comments.alias("comments"), (F.col("num_comments") - comments).alias("gap"))
+
+
 def _merge_job(spark: SparkSession, d: str, kind: str) -> DataFrame:
     check_strategy(UPSERT, skip_existing=False)
     targets = _seeded_targets(spark, d, f"upsert_{kind}", (kind,))

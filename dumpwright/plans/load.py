@@ -62,7 +62,8 @@ class Targets:
         cols = S.SUBMISSIONS_SMALL.schema.fieldNames()
         out = self.table("submissions_small").read()
         if fs.exists(self.spark, self.summary_by_archive):
-            out = out.unionByName(self.spark.read.parquet(self.summary_by_archive).select(*cols))
+            rows = self.spark.read.parquet(self.summary_by_archive).select(*cols)
+            out = out.unionByName(rows.where(F.col("id").isNotNull()))
         return out
 
     def read_quarantine(self) -> DataFrame:
@@ -70,7 +71,8 @@ class Targets:
 
         if not fs.exists(self.spark, self.quarantine):
             return self.spark.createDataFrame([], S.QUARANTINE_SCHEMA)
-        return self.spark.read.parquet(self.quarantine).select(*S.QUARANTINE_SCHEMA.fieldNames())
+        rows = self.spark.read.parquet(self.quarantine).select(*S.QUARANTINE_SCHEMA.fieldNames())
+        return rows.where(F.col("reason").isNotNull())
 
 
 def check_strategy(strategy: str, skip_existing: bool) -> None:
@@ -121,13 +123,28 @@ FAIL = "fail"
 NO_BATCH = -1
 
 
+def write_per_unit(rows: DataFrame, units: DataFrame, location: str, *outer: str) -> None:
+    """Write rows of archives so that a retry replaces what the same unit of work wrote, and nothing else.
+
+    ``units`` has ``path, batch`` and the ``outer`` partition columns: the archives
+    worked on, and from which saved line or in which micro-batch.  Each unit also gets one row that is empty
+    but for its keys: a retry without rows thus clears the earlier ones.
+    """
+    marks = units.distinct()
+    keyed = rows.drop(*outer).join(marks, "path").unionByName(marks, allowMissingColumns=True)
+    write_partitioned_replace(keyed.withColumn("archive", F.col("path")), location, [*outer, "archive", "batch"])
+
+
 def write_quarantine(
-    staged: DataFrame, kind: str, targets: Targets, on_error: str = QUARANTINE, batch: int = NO_BATCH
+    staged: DataFrame, kind: str, targets: Targets, on_error: str = QUARANTINE, batch: int = NO_BATCH,
+    units: DataFrame | None = None
 ) -> None:
     """Write the findings of rejected lines, partitioned by kind, archive and stream batch.
 
     A retry of the same unit of work replaces its own partitions: an archive
-    of a batch job (``batch`` -1), or one micro-batch of a stream.  With
+    of a batch job (``batch`` -1), the rest of a part-read archive (``units``
+    gives ``path, batch`` with the saved line as batch), or one micro-batch of
+    a stream.  With
     ``on_error="fail"`` the first rejected line aborts the load instead,
     before anything is written.
     """
@@ -139,8 +156,9 @@ def write_quarantine(
         if bad:
             r = bad[0]
             raise ValueError(f"rejected {kind} line {r['path']}:{r['line_no']}: {r['reason']} ({r['field']})")
-    rows = rows.withColumn("archive", F.col("path")).withColumn("batch", F.lit(batch).cast("bigint"))
-    write_partitioned_replace(rows, targets.quarantine, ["kind", "archive", "batch"])
+    if units is None:
+        units = staged.select("path", F.lit(batch).cast("bigint").alias("batch")).distinct()
+    write_per_unit(rows, units.withColumn("kind", F.lit(kind)), targets.quarantine, "kind")
 
 
 def report_drift(target: ParquetTable, spec: S.TableSpec) -> list[tuple]:
@@ -174,9 +192,10 @@ def merge_first_wins(staged: DataFrame, kind: str, targets: Targets, work: str)
     Next to the keyed table an origin table records the (path, line_no) of
     every row stored this way.  A later run holding an earlier record of a
     stored id replaces that row (a new snapshot, only when it happens); rows
-    without an origin (stored by other means) are never replaced.  The origin
-    is written before the row and its current value is the earliest
-    recorded, so replaying a run changes nothing.  Returns the rows written,
+    without an origin (stored by other means) are never replaced.  A new
+    row's origin is written before the row, a replaced row's after it: a run
+    that stopped in between and is replayed finds the row still to write.
+    Returns the rows written,
     with ``path`` and ``line_no``.
     """
     spark = staged.sparkSession
@@ -199,9 +218,9 @@ def merge_first_wins(staged: DataFrame, kind: str, targets: Targets, work: str)
     origins.append(new.select("id", "path", "line_no"))
     target.append(new.select(*columns))
     if earlier.limit(1).count():
-        origins.append(earlier.select("id", "path", "line_no"))
         kept = target.read().join(earlier.select("id"), "id", "left_anti")
         target.replace(kept.unionByName(earlier.select(*columns)))
+        origins.append(earlier.select("id", "path", "line_no"))
     return new.unionByName(earlier)
 
 

@@ -43,12 +43,23 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folders."""
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, True).close()
+
+
 def open_path(path: str):
-    """Open a file for binary reading on an executor: local paths directly, other schemes via pyarrow."""
+    """Open a file for binary reading on an executor: local paths directly, other schemes via pyarrow.
+
+    Hadoop's names for S3 stand for pyarrow's. A scheme that pyarrow does not
+    know raises an error.
+    """
     if "://" in path and not path.startswith("file:"):
         from pyarrow import fs as pafs
 
-        filesystem, p = pafs.FileSystem.from_uri(path)
+        scheme, rest = path.split("://", 1)
+        filesystem, p = pafs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}")
         return filesystem.open_input_stream(p)
     local = path[len("file:"):] if path.startswith("file:") else path
     while local.startswith("//"):

@@ -36,13 +36,16 @@ def read_lines(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """A table in its declared layout: columns by name, missing ones NULL, extra ones dropped, types cast."""
+    """A table in its declared layout: columns by name, missing ones NULL, extra ones dropped, types cast.
+
+    A stored value that does not fit its declared type raises an error.
+    """
     have = set(df.columns)
     cols: list[Column] = []
     for f in spec.schema.fields:
         if f.name in have:
             c = F.col(f.name)
-            cols.append((c if df.schema[f.name].dataType == f.dataType else c.try_cast(f.dataType)).alias(f.name))
+            cols.append((c if df.schema[f.name].dataType == f.dataType else c.cast(f.dataType)).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dumpwright.operators.filter import resolve
 from dumpwright.plans.ingest import ingest_manifest
 from dumpwright.plans.load import FIRST_WINS, Targets
 from dumpwright.sinks import fs
@@ -53,7 +52,6 @@ def stream_ingest(
 ):
     """Load every archive of the tree once, as a stream; with ``available_now`` it stops when caught up."""
 
-    allowlist = resolve(allowlist)
 
     def batch(manifest: DataFrame, batch_id: int) -> None:
         ingest_manifest(spark, manifest, allowlist, targets, f"{checkpoint}/_work/batch={batch_id}",

@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dumpwright import schemas as S
-from dumpwright.operators.filter import resolve
 from dumpwright.plans.load import FIRST_WINS, Targets, load_staged, stage_outcomes, write_quarantine
 from dumpwright.sinks import fs
 from dumpwright.sources.tables import LINE_TABLES, spread
@@ -72,7 +71,6 @@ def stream_load_lines(
     Returns the started query; the caller waits on it.
     """
     work = f"{checkpoint}/_work"
-    allowlist = resolve(allowlist)
     writer = (
         lines.writeStream.foreachBatch(
             lambda df, bid: load_micro_batch(df, bid, kind, allowlist, targets, work, allow_unknown)

@@ -172,3 +172,79 @@ def test_upsert_comments_last_wins_in_declared_layout(spark, sf001, valid_commen
     untouched = got.join(stored.select("id"), "id", "left_semi").where(~F.col("id").isin(list(last)))
     assert untouched.where(F.col("permalink").isNotNull()).count() == 0
     assert dict(got.dtypes)["score"] == "int"
+
+
+def test_allow_list_of_any_length_selects_alike(spark):
+    from dumpwright.operators.filter import build_allowlist, keep_listed
+
+    rows = spark.createDataFrame([("Science",), ("other",), (None,)], "subreddit string")
+    for more in (1, 20_000):
+        names = build_allowlist(spark.range(more).selectExpr("concat('n', id) name").union(
+            spark.createDataFrame([("science",), ("SCIENCE",)], "name string")))
+        names = names.union(names)  # a name listed twice gives no second row
+        flagged = keep_listed(rows, names, flag="kept").collect()
+        assert sorted((r.subreddit or "", r.kept) for r in flagged) == [("", False), ("Science", True), ("other", False)]
+        assert [r.subreddit for r in keep_listed(rows, names).collect()] == ["Science"]
+
+
+def test_first_wins_replay_after_a_stop_between_writes_ends_clean(spark, scratch, monkeypatch):
+    """Stop the load of an earlier record after each of its table writes, then replay it."""
+    from dumpwright import schemas as S
+    from dumpwright.plans.load import Targets, merge_first_wins
+    from dumpwright.sinks.parquet import ParquetTable
+
+    def outcome(path, score):
+        row = {f.name: None for f in S.SUBMISSIONS.schema} | {"id": "a", "score": score, "path": path, "line_no": 1,
+                                                              "kept": True}
+        schema = "path string, line_no long, kept boolean, " + ", ".join(
+            f"{f.name} {f.dataType.simpleString()}" for f in S.SUBMISSIONS.schema)
+        return spark.createDataFrame([row], schema)
+
+    for stop_after in (1, 2, 3, 4):
+        targets, writes = Targets(spark, f"{scratch}/stop{stop_after}"), [0]
+        merge_first_wins(outcome("b", 9), "submission", targets, f"{scratch}/w{stop_after}")
+
+        def stopping(method):
+            def run(self, df):
+                method(self, df)
+                writes[0] += 1
+                if writes[0] == stop_after:
+                    raise RuntimeError("stopped")
+            return run
+
+        with monkeypatch.context() as m:
+            m.setattr(ParquetTable, "append", stopping(ParquetTable.append))
+            m.setattr(ParquetTable, "replace", stopping(ParquetTable.replace))
+            try:
+                merge_first_wins(outcome("a", 1), "submission", targets, f"{scratch}/w{stop_after}")
+            except RuntimeError:
+                pass
+        merge_first_wins(outcome("a", 1), "submission", targets, f"{scratch}/w{stop_after}")
+        assert [r.score for r in targets.for_kind("submission").read().collect()] == [1]
+
+
+def test_thread_coverage_counts_every_loaded_comment_of_a_submission(spark, sf0001):
+    from dumpwright.plans import jobs
+
+    rows = jobs.thread_coverage(spark, sf0001).collect()
+    assert len({r.submission_id for r in rows}) == len(rows)
+    assert sum(r.loaded for r in rows) == jobs.load_submission_lines(spark, sf0001).count()
+    threads = jobs.load_comment_lines(spark, sf0001).where("link_id like 't3\\_%'").count()
+    assert sum(r.comments for r in rows) == threads
+    assert all((r.gap is None) == (not r.loaded) for r in rows)
+
+
+def test_quarantine_keeps_both_parts_of_an_archive_and_a_clean_retry_clears(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from dumpwright.plans.load import Targets, write_quarantine
+
+    targets = Targets(spark, scratch)
+    schema = "path string, line_no long, valid boolean, findings array<struct<field:string,reason:string>>, line string"
+    bad = lambda n: spark.createDataFrame([("a", n, False, [(None, "malformed")], "x")], schema)
+    unit = lambda n: spark.createDataFrame([("a", n)], "path string, batch long")
+    write_quarantine(bad(1), "comment", targets, units=unit(0))
+    write_quarantine(bad(7), "comment", targets, units=unit(5))
+    assert sorted(r.line_no for r in targets.read_quarantine().collect()) == [1, 7]
+    write_quarantine(bad(7).withColumn("valid", F.lit(True)), "comment", targets, units=unit(5))
+    assert [r.line_no for r in targets.read_quarantine().collect()] == [1]

@@ -46,3 +46,33 @@ def test_run_folders_live_under_the_checkpoint_folder(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and a.startswith(root + "/job-") and b.startswith(root + "/job-")
+
+
+def small_rows(spark, *ids):
+    return spark.createDataFrame([("a", None, i, "x") for i in ids], S.SUBMISSIONS_SMALL.schema)
+
+
+def test_reading_never_writes_and_needs_no_success_file(spark, scratch):
+    from dumpwright.sinks import fs
+
+    t = ParquetTable(spark, scratch + "/t", S.SUBMISSIONS_SMALL.schema)
+    assert t.read().count() == 0 and not fs.exists(spark, scratch + "/t")
+    setting = "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set(setting.removeprefix("spark.hadoop."), "false")
+    try:
+        t.append(small_rows(spark, "1"))
+        t.replace(small_rows(spark, "1", "2"))
+    finally:
+        conf.set(setting.removeprefix("spark.hadoop."), "true")
+    assert not fs.exists(spark, t.current_path() + "/_SUCCESS")
+    assert t.read().count() == 2
+
+
+def test_an_interrupted_replace_is_ignored_and_blocks_nothing(spark, scratch):
+    t = ParquetTable(spark, scratch + "/t", S.SUBMISSIONS_SMALL.schema)
+    t.append(small_rows(spark, "1"))
+    small_rows(spark, "1", "2", "3").write.parquet(scratch + "/t/v=000002")  # written, never committed
+    assert t.read().count() == 1
+    t.replace(small_rows(spark, "1", "2"))
+    assert t.read().count() == 2

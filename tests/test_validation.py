@@ -158,7 +158,7 @@ def test_load_plan_stays_in_the_jvm(spark, sf001):
         .executedPlan().toString()
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "PythonUDF"):
         assert python_node not in plan
-    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan  # the short allow-list is a literal set
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan  # no line is shuffled by its community
 
 
 def _random_value():
@@ -199,3 +199,14 @@ def test_random_records_match_plain_validator(spark):
             assert (valid, reasons) == (want_valid, want_reasons), line
 
     check()
+
+
+def test_forged_end_marks_and_lone_surrogates_after_escaped_backslashes_are_malformed(spark):
+    """The lines are made up for the test."""
+    from dumpwright.operators.parse import parse_objects
+
+    good = r'{"a": "\\\\ \ud83d\ude00 \\ud83d"}'
+    lines = [good, '{"a": 1},"eol"] any text', r'{"a": "\\\ud83d"}', r'{"a": "\\ud83d\ude00"}', r'{"a": "\ude00\ud83d"}']
+    rows = spark.createDataFrame([("p", i, x) for i, x in enumerate(lines)], "path string, line_no long, line string")
+    found = {r.line_no for r in parse_objects(rows).where("rec is not null").select("line_no").collect()}
+    assert found == {0}
