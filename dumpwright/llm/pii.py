@@ -99,15 +99,19 @@ def context_totals(docs: DataFrame, contexts: DataFrame, text: str) -> DataFrame
             .groupBy("context").agg(F.count("*").alias("total")))
 
 
-def trusted_contexts(docs: DataFrame, seen: DataFrame, text: str, support: int, confidence: float,
+def trusted_contexts(docs: DataFrame, seen: DataFrame, text: str, support: float, confidence: float,
                      rounds: int) -> DataFrame:
     """Contexts that an identifier follows with at least the given confidence.
 
-    ``seen`` holds ``context, value, seed``. A context needs ``support`` different seeds.
+    ``seen`` holds ``context, value, seed``. A context needs a share ``support``
+    of all different seeds, and three at least. So the number of contexts to
+    count has a bound that does not grow with the corpus.
     """
     edges = staged(seen.where("context != ''").groupBy("context", "value").agg(
         F.count("*").alias("n"), F.max("seed").alias("seed")), "pii-edges")
-    wanted = staged(edges.groupBy("context").agg(F.sum("seed").alias("seeds")).where(F.col("seeds") >= support)
+    seeds = edges.where("seed = 1").count()
+    wanted = staged(edges.groupBy("context").agg(F.sum("seed").alias("seeds"))
+                    .where(F.col("seeds") >= max(3, support * seeds))
                     .select("context"), "pii-contexts")
     totals = staged(context_totals(docs, wanted, text), "pii-totals")
     edges = staged(edges.join(totals, "context"), "pii-graph")
@@ -121,7 +125,7 @@ def trusted_contexts(docs: DataFrame, seen: DataFrame, text: str, support: int,
             .where(F.col("trust") >= confidence).select("context"))
 
 
-def find(docs: DataFrame, text: str = "text", key: str = "doc_id", support: int = 5, confidence: float = 0.6,
+def find(docs: DataFrame, text: str = "text", key: str = "doc_id", support: float = 0.002, confidence: float = 0.6,
          rounds: int = 3) -> DataFrame:
     """``key, text_hash`` and an array of spans for each kind and for ``other``, one row for each row of ``docs``."""
     body = F.coalesce(F.col(text), F.lit(""))
