@@ -32,8 +32,9 @@ RULES = [
 ]
 
 
-#: A rule votes bad on at most this share of the good texts.
-WRONG_AT_MOST = 0.002
+#: A rule votes bad on at most this share of the good texts. Most bad texts are bad in one way only: a rule votes
+#: good on at least this share of them, and bad on at least that share.
+WRONG_AT_MOST, LOOKS_GOOD, SEEN_BY_RULE = 0.002, 0.8, 0.1
 
 
 def let(value: Column, use) -> Column:
@@ -122,7 +123,8 @@ def estimate(voted: DataFrame, rounds: int = 15) -> Column:
         # Bad texts are bad in different ways. Without a bound, one kind that few rules see would pass for good.
         rates = {n: ((s[4 * i] + 8) / (total_good + 10),
                      min((s[4 * i + 1] + 0.1) / (total_good + 10), WRONG_AT_MOST),
-                     (s[4 * i + 2] + 4) / (total_bad + 10), (s[4 * i + 3] + 4) / (total_bad + 10))
+                     max((s[4 * i + 2] + 4) / (total_bad + 10), LOOKS_GOOD),
+                     max((s[4 * i + 3] + 4) / (total_bad + 10), SEEN_BY_RULE))
                  for i, n in enumerate(names)}
     table.unpersist()
     return posterior(prior, rates)
