@@ -77,7 +77,10 @@ def links(distinct: DataFrame) -> DataFrame:
 
 
 def group(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Add ``component_id`` to rows with a fingerprint: the smallest key reachable over links, its own included."""
+    """Add the group of each row with a fingerprint: ``component_id`` and ``root``.
+
+    These are the smallest key and the smallest fingerprint reachable over links, the row's own included.
+    """
     rows = staged(rows, "fingerprints")
     distinct = staged(rows.groupBy("fingerprint").agg(F.min(key).alias("least_key"), F.count("*").alias("copies")),
                       "fingerprint-copies")
@@ -87,13 +90,27 @@ def group(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     roots = staged(roots.where("copies > 1 or component is not null"), "fingerprint-roots")
     least = roots.groupBy("root").agg(F.min("least_key").alias("component_id"))
     # Only fingerprints with copies or links need a look-up; any other row is its own group.
-    found = staged(roots.join(least, "root").select(F.col("fingerprint").alias("_f"), "component_id"), "groups")
-    return (rows.drop("component_id").join(found, F.col("fingerprint") == F.col("_f"), "left").drop("_f")
-            .withColumn("component_id", F.coalesce("component_id", key)))
+    found = staged(roots.join(least, "root").select(
+        F.col("fingerprint").alias("_f"), "component_id", "root"), "groups")
+    return (rows.drop("component_id", "root").join(found, F.col("fingerprint") == F.col("_f"), "left").drop("_f")
+            .withColumn("component_id", F.coalesce("component_id", key))
+            .withColumn("root", F.coalesce("root", "fingerprint")))
 
 
 def drop_near_duplicates(docs: DataFrame, column: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row of each group of near-duplicates: the one with the smallest key."""
-    grouped = group(fingerprints(docs, column, [key]), key)
-    stays = grouped.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(stays, key, "left_semi").dropDuplicates([key])
+    """One row of each group of near-duplicates: the one with the smallest key.
+
+    Rows without a key come last in their group. Rows with one key but
+    different texts are told apart by a hash of the text. Keys and hashes alone
+    are grouped; texts are only moved to drop repeats of a whole row.
+    """
+    text_hash = F.xxhash64(F.coalesce(F.col(column).cast("string"), F.lit("")))
+    marked = fingerprints(docs.withColumn("_hash", text_hash), column, [key, "_hash"])
+    row = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.col("_hash").alias("hash"))
+    rows = group(marked, key).groupBy("root", row.alias("row")).agg(F.count("*").alias("n"))
+    first = rows.groupBy("root").agg(F.min(F.struct("row", "n")).alias("first"))
+    stays = staged(first.select("first.row.key", "first.row.hash", "first.n"), "representatives")
+    same = docs[key].eqNullSafe(stays["key"]) & (text_hash == stays["hash"])
+    once = docs.join(stays.where("n = 1"), same, "left_semi")
+    repeated = docs.join(stays.where("n > 1"), same, "left_semi")
+    return once.unionByName(repeated.withColumn("_hash", text_hash).dropDuplicates([key, "_hash"]).drop("_hash"))

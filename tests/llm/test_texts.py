@@ -73,6 +73,14 @@ def test_one_row_of_each_group_stays(docs):
     assert len(ids) == len(set(ids)) and {0, 3, 7} <= set(ids) and not {1, 2, 8} & set(ids)
 
 
+def test_rows_that_share_or_lack_a_key_are_grouped_by_text(spark):
+    a, b, c = prose(60), prose(60), prose(60)
+    rows = spark.createDataFrame([(5, a), (5, b), (5, b), (None, a), (None, c), (None, c), (9, b)],
+                                 "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(rows).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(5, a), (5, b), (None, c)])
+
+
 def test_mixture_meets_its_targets_without_exceeding_two_repeats(docs):
     rows = mixing.sized(docs)
     made = mixing.with_repeats(rows, mixing.plan_mixture(rows)).collect()
