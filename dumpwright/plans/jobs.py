@@ -29,7 +29,8 @@ from dumpwright.operators.parse import parse_objects, parse_records, valid_recor
 from dumpwright.operators.project import fill_defaults as _fill_defaults
 from dumpwright.operators.project import project
 from dumpwright.plans.load import (
-    INSERT_IGNORE, UPSERT, Targets, check_strategy, load_lines, report_drift, stage_outcomes,
+    FIRST_WINS, INSERT_IGNORE, UPSERT, Targets, check_strategy, current_origins, load_lines, origin_table,
+    report_drift, stage_outcomes,
 )
 from dumpwright.session import run_folder
 from dumpwright.sinks.parquet import write_partitioned_replace
@@ -474,6 +475,26 @@ def incremental_load_comments(spark: SparkSession, d: str) -> DataFrame:
     return _incremental_job(spark, d, "comment")
 
 
+def load_late_archives(spark: SparkSession, d: str) -> DataFrame:
+    """Both stored tables after loading archives that arrived late, with the line each row came from.
+
+    An id keeps its earliest record in (path, line_no) order; rows of unknown origin stay as they are.
+    """
+    targets = _seeded_targets(spark, d, "load_late_archives", KINDS)
+    parts = []
+    for kind in KINDS:
+        target, origins = targets.for_kind(kind), origin_table(targets, kind)
+        # The origin of a row deleted since says nothing about an id that comes again.
+        origins.append(read_table(spark, d, "stored_origins").where(F.col("kind") == kind)
+                       .join(target.read().select("id"), "id", "left_semi"))
+        load_lines(read_lines(spark, d, kind), kind, _allowlist(spark, d), targets, targets.root + "/_work",
+                   strategy=FIRST_WINS)
+        parts.append(target.read().join(current_origins(origins), "id", "left").select(
+            F.lit(kind).alias("kind"), "id", F.col("o_path").alias("path"), F.col("o_line_no").alias("line_no"),
+            "author", "retrieved_on", F.col("score").cast("long").alias("score")))
+    return parts[0].unionByName(parts[1])
+
+
 # ---------------------------------------------------------------- streaming
 
 def _await(query) -> None:
@@ -506,11 +527,12 @@ def stream_file_progress(spark: SparkSession, d: str) -> DataFrame:
     """The progress ledger kept from both line tables read as one stream."""
     from dumpwright.plans.ledger import Ledger
     from dumpwright.streaming.loads import read_line_stream
-    from dumpwright.streaming.progress import ledger_with_gib
+    from dumpwright.streaming.progress import ledger_with_gib, mark_done
     from dumpwright.streaming.progress import stream_file_progress as start
 
     folder = run_folder(spark, "stream_file_progress")
     ledger = Ledger(spark, f"{folder}/ledger")
     lines = read_line_stream(spark, d, "comment").unionByName(read_line_stream(spark, d, "submission"))
     _await(start(lines, ledger, f"{folder}/_checkpoint"))
+    mark_done(ledger)
     return ledger_with_gib(ledger)

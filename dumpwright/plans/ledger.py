@@ -7,11 +7,11 @@ an interrupted run leaves the previous state intact.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dumpwright import schemas as S
 from dumpwright.sinks import fs
@@ -22,19 +22,27 @@ class Ledger:
     spark: SparkSession
     location: str
 
+    def _log(self) -> DataFrame:
+        schema = T.StructType([*S.LEDGER_SCHEMA.fields, T.StructField("seq", T.LongType())])
+        return self.spark.read.schema(schema).parquet(self.location)
+
     def current(self) -> DataFrame:
         """``fname, total_lines, total_read, is_done``: the latest entry of every archive."""
         if not fs.exists(self.spark, self.location):
             return self.spark.createDataFrame([], S.LEDGER_SCHEMA)
-        log = self.spark.read.parquet(self.location)
+        log = self._log()
         latest = log.groupBy("fname").agg(
             F.max_by(F.struct("total_lines", "total_read", "is_done"), F.col("seq")).alias("e")
         )
         return latest.select("fname", "e.total_lines", "e.total_read", "e.is_done")
 
     def record(self, entries: DataFrame) -> None:
-        """Append entries (``fname, total_lines, total_read, is_done``); they supersede earlier ones."""
-        seq = time.time_ns()
-        entries.select(*S.LEDGER_SCHEMA.fieldNames()).withColumn("seq", F.lit(seq)).write.mode("append").parquet(
+        """Append entries (``fname, total_lines, total_read, is_done``); they supersede earlier ones.
+
+        Each call has the next number, so the order does not depend on any machine's clock.
+        """
+        last = self._log().agg(F.max("seq")).first()[0] if fs.exists(self.spark, self.location) else None
+        seq = (last or 0) + 1
+        entries.select(*S.LEDGER_SCHEMA.fieldNames()).withColumn("seq", F.lit(seq).cast("long")).write.mode("append").parquet(
             self.location
         )

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dumpwright.plans.ingest import ingest_manifest
+from dumpwright.plans.ledger import Ledger
 from dumpwright.plans.load import FIRST_WINS, Targets
 from dumpwright.sinks import fs
+from dumpwright.sources.archives import list_archive_tree
 
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -50,8 +52,11 @@ def stream_ingest(
     max_files_per_trigger: int | None = None,
     wait: bool = True,
 ):
-    """Load every archive of the tree once, as a stream; with ``available_now`` it stops when caught up."""
+    """Load every archive of the tree once, as a stream; with ``available_now`` it stops when caught up.
 
+    A file stream passes over hidden and empty files. Once a stream waited for
+    has caught up, the batch job takes the listed archives the ledger does not know.
+    """
 
     def batch(manifest: DataFrame, batch_id: int) -> None:
         ingest_manifest(spark, manifest, allowlist, targets, f"{checkpoint}/_work/batch={batch_id}",
@@ -64,4 +69,8 @@ def stream_ingest(
     q = writer.start()
     if wait:
         q.awaitTermination()
+        known = Ledger(spark, f"{targets.root}/ledger").current().select(F.col("fname").alias("path"))
+        unseen = list_archive_tree(spark, root).join(known, "path", "left_anti")
+        if unseen.limit(1).count():
+            ingest_manifest(spark, unseen, allowlist, targets, f"{checkpoint}/_work/unseen", strategy=FIRST_WINS)
     return q

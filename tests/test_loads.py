@@ -248,3 +248,42 @@ def test_quarantine_keeps_both_parts_of_an_archive_and_a_clean_retry_clears(spar
     assert sorted(r.line_no for r in targets.read_quarantine().collect()) == [1, 7]
     write_quarantine(bad(7).withColumn("valid", F.lit(True)), "comment", targets, units=unit(5))
     assert [r.line_no for r in targets.read_quarantine().collect()] == [1]
+
+
+def test_late_archives_leave_each_id_its_earliest_record(spark, sf001, valid_comments, valid_submissions):
+    names, want = _names(spark, sf001), {}
+    for kind, valid in (("comment", valid_comments), ("submission", valid_submissions)):
+        origins = read_table(spark, sf001, "stored_origins").where(F.col("kind") == kind).collect()
+        origin = {r["id"]: (r["path"].encode(), r["line_no"]) for r in origins}
+        for r in read_table(spark, sf001, f"stored_{kind}s").collect():
+            want[kind, r["id"]] = (origin.get(r["id"]), r["score"])
+        first = {}
+        for path, n, rec in sorted(valid, key=lambda x: (x[0].encode(), x[1])):
+            if rec["subreddit"].lower() in names:
+                first.setdefault(rec["id"], ((path.encode(), n), rec["score"]))
+        for i, new in first.items():
+            old = want.get((kind, i))
+            if old is None or (old[0] and new[0] < old[0]):
+                want[kind, i] = new
+    rows = jobs.load_late_archives(spark, sf001).collect()
+    assert len(rows) == len(want)
+    assert {(r["kind"], r["id"]): (r["path"] and (r["path"].encode(), r["line_no"]), r["score"]) for r in rows} == want
+
+
+def test_resumed_load_takes_only_lines_after_the_saved_ones(spark, sf001, valid_comments):
+    saved = {r["fname"]: r for r in read_table(spark, sf001, "load_ledger").collect()}
+    left = [(p, n, r) for p, n, r in valid_comments
+            if p not in saved or (not saved[p]["is_done"] and n > saved[p]["total_lines"])]
+    want = E.first_kept(left, _names(spark, sf001), E.comment_row)
+    assert rows_of(jobs.resume_interrupted_load(spark, sf001)) == tuples(want.values())
+
+
+def test_submission_loads_beside_stored_rows_and_as_a_stream(spark, sf001, valid_submissions):
+    first = E.first_kept(valid_submissions, _names(spark, sf001), E.submission_row)
+    stored = {r["id"]: tuple(r) for r in read_table(spark, sf001, "stored_submissions").collect()}
+    new = tuples(v for k, v in first.items() if k not in stored)
+    assert rows_of(jobs.insert_ignore_submissions(spark, sf001)) == new
+    assert rows_of(jobs.incremental_load_submissions(spark, sf001)) == new + tuples(stored.values())
+    assert rows_of(jobs.stream_load_submission_lines(spark, sf001)) == tuples(first.values())
+    small = jobs.project_submissions_small(spark, sf001).drop("path", "line_no")
+    assert rows_of(jobs.load_submissions_with_summary(spark, sf001)) == rows_of(small)

@@ -13,7 +13,7 @@ from dumpwright.plans.ledger import Ledger
 from dumpwright.plans.load import Targets, load_lines
 from dumpwright.sources.tables import read_lines, read_table
 from dumpwright.streaming.loads import read_table_stream, stream_load_lines
-from dumpwright.streaming.progress import ledger_with_gib, stream_file_progress
+from dumpwright.streaming.progress import ledger_with_gib, mark_done, stream_file_progress
 from tests.compare import rows_of
 
 
@@ -74,6 +74,9 @@ def test_stream_file_progress_with_restart(spark, sf001, scratch):
     for f in files[1:]:
         _publish(f)
     stream_file_progress(read_table_stream(spark, scratch + "/lines", S.LINES_SCHEMA, 1), ledger, ckpt).awaitTermination()
+    # More lines of an archive may follow until the stream has caught up.
+    assert ledger.current().where("is_done").count() == 0
+    mark_done(ledger)
     assert rows_of(ledger_with_gib(ledger)) == rows_of(progress.file_progress(lines))
 
 
