@@ -32,15 +32,33 @@ from dumpwright.llm.common import Numbered, sample_per_class, slices, staged, wi
 SIZE = 32  # components of a term's vector
 WINDOW = 2  # neighbours on either side that count as context
 RARE, REPEATED = "?", "="
+#: Words whose vectors are summed at once.
+POOLED = 4096
 #: Distinct words whose terms a task remembers before it starts afresh.
 REMEMBERED = 600_000
 
 
+class Kinds(dict):
+    """What stands for each character in a word's form: letters and digits become their kind."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        self[code] = kind = "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
+        return kind
+
+
+KINDS, RUN = Kinds(), re.compile(r"(.)\1+", re.DOTALL)
+
+
 def terms(word: str) -> tuple[str, str]:
     """The letters of a word in lower case, and its form with runs of one kind shortened."""
-    letters = "".join(filter(str.isalpha, word)).lower()
-    kinds = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
-    return letters, "~" + re.sub(r"(.)\1+", r"\1", kinds, flags=re.DOTALL)
+    if word.isalpha():
+        if word.islower():  # most words; the general rule below gives the same
+            return word.lower(), "~a"
+        letters = word
+    else:
+        letters = "".join(filter(str.isalpha, word))
+    return letters.lower(), "~" + RUN.sub(r"\1", word.translate(KINDS))
 
 
 class Reader:
@@ -73,15 +91,15 @@ class Reader:
 
 def pooled(letters: np.ndarray, form: np.ndarray, counts: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Mean vector of each text's letters and of its forms; zeros for a text without words."""
-    ends = np.cumsum(counts)
     out = np.zeros((len(counts), 2 * SIZE))
-    full = counts > 0
-    if full.any():
-        starts = (ends - counts)[full]
-        for at, term in ((0, letters), (SIZE, form)):
-            sums = np.add.reduceat(vectors[term], starts, axis=0, dtype=np.float64)
-            out[full, at:at + SIZE] = sums / counts[full, None]
-    return out
+    end = 0
+    for i, n in enumerate(counts.tolist()):
+        start, end = end, end + n
+        for low in range(start, end, POOLED):  # a few words at once stay in the processor's cache
+            high = min(low + POOLED, end)
+            out[i, :SIZE] += vectors.take(letters[low:high], axis=0).sum(0)
+            out[i, SIZE:] += vectors.take(form[low:high], axis=0).sum(0)
+    return out / np.maximum(counts, 1)[:, None]
 
 
 def index_vectors(names: list[str]) -> np.ndarray:

@@ -225,3 +225,27 @@ def test_empty_tables_give_empty_results(spark):
                    quality_model.score(docs, quality_model.train(docs, labels)),
                    toxicity.score(docs, toxicity.train(docs, labels))):
         assert result.count() == 0
+
+
+def test_pooled_vectors_are_means_over_texts_of_any_length():
+    import numpy as np
+
+    from dumpwright.llm import quality_model
+
+    counts = np.array([0, 3, 2 * quality_model.POOLED + 1, 0, 1])
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=(50, quality_model.SIZE)).astype(np.float32)
+    letters, form = draw.integers(0, 50, (2, counts.sum()))
+    got, start = quality_model.pooled(letters, form, counts, vectors), 0
+    for row, n in zip(got, counts):
+        part = slice(start, start + n)
+        want = [vectors[t[part]].astype(float).mean(0) if n else np.zeros(quality_model.SIZE) for t in (letters, form)]
+        assert np.allclose(row, np.concatenate(want), atol=1e-5)
+        start += n
+
+
+def test_form_of_a_word_shortens_runs_of_one_kind():
+    from dumpwright.llm.quality_model import terms
+
+    assert [terms(w) for w in ("word", "The", "with***", "A1b22", "...", "")] == [
+        ("word", "~a"), ("the", "~Aa"), ("with", "~a*"), ("ab", "~A0a0"), ("", "~."), ("", "~")]
