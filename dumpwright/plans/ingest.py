@@ -72,8 +72,10 @@ def ingest_manifest(
 
     # Decode each pending archive once; stage lines and status rows by record kind.
     kinds = pending.select("path", "kind", "resume_after")
-    scan_archives(pending).join(kinds, "path").write.mode("overwrite").partitionBy("kind").parquet(f"{work}/scan")
-    scanned = spark.read.parquet(f"{work}/scan")
+    decoded = scan_archives(pending).join(kinds, "path")
+    decoded.write.mode("overwrite").partitionBy("kind").parquet(f"{work}/scan")
+    # With nothing pending the folder holds no file to take the columns from.
+    scanned = spark.read.schema(decoded.schema).parquet(f"{work}/scan")
     # One status row per archive, kept as its own small table: its size is
     # known to the planner, so joining lines with it broadcasts it instead of
     # shuffling every line by archive (a hot archive would be one skewed task).

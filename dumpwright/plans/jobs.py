@@ -29,11 +29,11 @@ from dumpwright.operators.parse import parse_objects, parse_records, valid_recor
 from dumpwright.operators.project import fill_defaults as _fill_defaults
 from dumpwright.operators.project import project
 from dumpwright.plans.load import (
-    FIRST_WINS, INSERT_IGNORE, UPSERT, Targets, check_strategy, current_origins, load_lines, origin_table,
-    report_drift, stage_outcomes,
+    ALLOWLIST_SCHEMA, FIRST_WINS, INSERT_IGNORE, UPSERT, Targets, check_strategy, current_origins, load_added_names,
+    load_lines, origin_table, report_drift, stage_outcomes,
 )
 from dumpwright.session import run_folder
-from dumpwright.sinks.parquet import write_partitioned_replace
+from dumpwright.sinks.parquet import ParquetTable, write_partitioned_replace
 from dumpwright.sources.archives import misrouted_archives as _misrouted
 from dumpwright.sources.archives import route_archives as _route
 from dumpwright.sources.archives import two_level_entries
@@ -424,6 +424,23 @@ def resume_interrupted_load(spark: SparkSession, d: str) -> DataFrame:
     return targets.for_kind("comment").read()
 
 
+def extend_allowlist(
+    spark: SparkSession, d: str, added: tuple[str, ...] = ("FjordFishing", "slowtravel", "TIDETABLES")
+) -> DataFrame:
+    """Records inserted when names join the allow-list after every archive was loaded and marked done."""
+    from dumpwright.plans.ledger import Ledger
+
+    targets = Targets(spark, run_folder(spark, "extend_allowlist"))
+    allowlist, lines = _allowlist(spark, d), {kind: read_lines(spark, d, kind) for kind in KINDS}
+    for kind in KINDS:
+        load_lines(lines[kind], kind, allowlist, targets, f"{targets.root}/_work/first")
+    ParquetTable(spark, f"{targets.root}/allowlist", ALLOWLIST_SCHEMA).append(allowlist)
+    Ledger(spark, f"{targets.root}/ledger").record(
+        progress.file_progress(_all_lines(spark, d)).withColumnRenamed("path", "fname"))
+    names = _build_allowlist(spark.createDataFrame([(name,) for name in added], "name string"))
+    return load_added_names(lines, names, targets, f"{targets.root}/_work/added")
+
+
 def thread_coverage(spark: SparkSession, d: str) -> DataFrame:
     """Per submission the comments it states and the comments loaded for it, to find gaps in the archives.
 

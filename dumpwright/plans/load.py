@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +60,10 @@ class Targets:
         """The keyless summary: appended rows plus those the archive job wrote per archive."""
         from dumpwright.sinks import fs
 
-        cols = S.SUBMISSIONS_SMALL.schema.fieldNames()
+        schema = S.SUBMISSIONS_SMALL.schema
         out = self.table("submissions_small").read()
         if fs.exists(self.spark, self.summary_by_archive):
-            rows = self.spark.read.parquet(self.summary_by_archive).select(*cols)
+            rows = self.spark.read.schema(schema).parquet(self.summary_by_archive).select(*schema.fieldNames())
             out = out.unionByName(rows.where(F.col("id").isNotNull()))
         return out
 
@@ -71,7 +72,7 @@ class Targets:
 
         if not fs.exists(self.spark, self.quarantine):
             return self.spark.createDataFrame([], S.QUARANTINE_SCHEMA)
-        rows = self.spark.read.parquet(self.quarantine).select(*S.QUARANTINE_SCHEMA.fieldNames())
+        rows = self.spark.read.schema(S.QUARANTINE_SCHEMA).parquet(self.quarantine).select(*S.QUARANTINE_SCHEMA.fieldNames())
         return rows.where(F.col("reason").isNotNull())
 
 
@@ -292,6 +293,30 @@ def load_lines(
     return load_staged(staged, kind, targets, work, strategy=strategy)
 
 
+ALLOWLIST_SCHEMA = T.StructType([T.StructField("name_lc", T.StringType())])
+
+
+def load_added_names(lines: dict[str, DataFrame], added: DataFrame, targets: Targets, work: str) -> DataFrame:
+    """Load what names added to the allow-list select from archives that were loaded before.
+
+    ``lines`` holds the lines of each record kind, ``added`` the new names
+    (``name_lc``).  The allow-list is the table ``allowlist`` of ``targets``.
+    It gets the names last, so that a run that stopped can be repeated; ids
+    already stored stay as they are, and the ledger is not touched.  Returns
+    the rows inserted: ``kind, id, path, line_no, subreddit``.
+    """
+    listed = ParquetTable(targets.spark, f"{targets.root}/allowlist", ALLOWLIST_SCHEMA)
+    added.join(listed.read(), "name_lc", "left_anti").write.mode("overwrite").parquet(f"{work}/added")
+    names = targets.spark.read.parquet(f"{work}/added")
+    parts = []
+    for kind, rows in lines.items():
+        staged = stage_outcomes(rows, kind, names, f"{work}/outcomes_{kind}")
+        inserted = load_staged(staged, kind, targets, work).inserted
+        parts.append(inserted.select(F.lit(kind).alias("kind"), "id", "path", "line_no", "subreddit"))
+    listed.append(names)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def load_lines_jdbc(
     lines: DataFrame,
     kind: str,

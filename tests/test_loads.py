@@ -287,3 +287,20 @@ def test_submission_loads_beside_stored_rows_and_as_a_stream(spark, sf001, valid
     assert rows_of(jobs.stream_load_submission_lines(spark, sf001)) == tuples(first.values())
     small = jobs.project_submissions_small(spark, sf001).drop("path", "line_no")
     assert rows_of(jobs.load_submissions_with_summary(spark, sf001)) == rows_of(small)
+
+
+def test_added_names_load_what_the_longer_list_would_have_loaded(spark, sf001, valid_comments, valid_submissions):
+    added = ("FjordFishing", "slowtravel", "TIDETABLES")
+    got = {(r["kind"], r["id"]): (r["path"], r["line_no"], r["subreddit"])
+           for r in jobs.extend_allowlist(spark, sf001, added).collect()}
+    want = {}
+    for kind, valid in (("comment", valid_comments), ("submission", valid_submissions)):
+        stored = E.first_kept(valid, E.listed(_names(spark, sf001)), lambda rec: rec["id"])
+        lines = [(p, n, {**rec, "at": (p, n, rec["subreddit"])}) for p, n, rec in valid]
+        first = E.first_kept(lines, E.listed(list(added)), lambda rec: rec["at"])
+        want.update({(kind, i): at for i, at in first.items() if i not in stored})
+    assert want and got == want
+
+
+def test_names_already_listed_add_nothing(spark, sf0001):
+    assert jobs.extend_allowlist(spark, sf0001, tuple(_names(spark, sf0001))).count() == 0
