@@ -35,6 +35,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CANDIDATE = rf"(?<![^{SPACE}])[^0-9{SPACE}]*+[0-9][^{SPACE}]*+"
+#: The sieve for word pairs has two to this power of 64-bit words.
+SIEVE_BITS = 16
 SPAN = "array<struct<start:int,end:int,before:string,value:string>>"
 
 
@@ -87,45 +89,65 @@ def spans(text: Column, kind: str, pattern: str) -> Column:
         F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda a: a["found"])))
 
 
+def sieve(hashes: DataFrame) -> Column:
+    """Whether the column ``h`` may be among the given hashes; a few others pass too.
+
+    The hashes set bits in an array of fixed size, which every task holds.
+    """
+    words = hashes.groupBy(F.shiftrightunsigned("h", 64 - SIEVE_BITS).alias("id")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(h & 63 as int)))").alias("bits"))
+    every = hashes.sparkSession.range(2**SIEVE_BITS).join(words, "id", "left").select(
+        "id", F.coalesce("bits", F.lit(0)).alias("bits"))
+    bits = every.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "bits"))), lambda w: w["bits"])).scalar()
+    word = F.get(bits, F.shiftrightunsigned("h", 64 - SIEVE_BITS).cast("int"))
+    return F.expr("shiftleft(1L, cast(h & 63 as int))").bitwiseAND(word) != 0
+
+
 def context_totals(docs: DataFrame, contexts: DataFrame, text: str) -> DataFrame:
-    """How often each given context occurs in the corpus before any word: ``context, total``."""
+    """How often each given context occurs in the corpus before any word: ``context, total``.
+
+    Each partition drops most other word pairs and sums the rest before the join.
+    """
     def pairs(w: Column) -> Column:
         return F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))),
                           F.slice(w, 2, F.greatest(F.size(w) - 2, F.lit(0))), lambda a, b: F.xxhash64(a, b))
 
     words = F.filter(F.split(F.lower(text), rf"[{SPACE}]+"), lambda w: w != "")
-    wanted = contexts.select("context", F.xxhash64(F.split("context", " ")[0], F.split("context", " ")[1]).alias("h"))
-    return (docs.select(F.explode(let(words, pairs)).alias("h")).join(wanted, "h")
-            .groupBy("context").agg(F.count("*").alias("total")))
+    wanted = staged(contexts.select("context", F.xxhash64(F.split("context", " ")[0], F.split("context", " ")[1])
+                                    .alias("h")), "pii-wanted")
+    sums = docs.select(F.explode(let(words, pairs)).alias("h")).where(sieve(wanted)).groupBy("h").agg(
+        F.count("*").alias("total"))
+    return sums.join(wanted, "h").select("context", "total")
 
 
-def trusted_contexts(docs: DataFrame, seen: DataFrame, text: str, support: float, confidence: float,
+def trusted_contexts(docs: DataFrame, seen: DataFrame, text: str, support: int, confidence: float,
                      rounds: int) -> DataFrame:
     """Contexts that an identifier follows with at least the given confidence.
 
-    ``seen`` holds ``context, value, seed``. A context needs a share ``support``
-    of all different seeds, and three at least. So the number of contexts to
-    count has a bound that does not grow with the corpus.
+    ``seen`` holds ``context, value, seed``. A context is trusted only while
+    ``support`` different identifiers follow it: seeds, or values that reached
+    the confidence in an earlier round.
     """
     edges = staged(seen.where("context != ''").groupBy("context", "value").agg(
         F.count("*").alias("n"), F.max("seed").alias("seed")), "pii-edges")
-    seeds = edges.where("seed = 1").count()
-    wanted = staged(edges.groupBy("context").agg(F.sum("seed").alias("seeds"))
-                    .where(F.col("seeds") >= max(3, support * seeds))
-                    .select("context"), "pii-contexts")
+    wanted = edges.groupBy("context").count().where(F.col("count") >= support).select("context")
     totals = staged(context_totals(docs, wanted, text), "pii-totals")
     edges = staged(edges.join(totals, "context"), "pii-graph")
     scores = edges.select("context", "value", "n", "total", F.col("seed").cast("double").alias("score"))
+
+    def trust(scores: DataFrame) -> DataFrame:
+        known = F.sum((F.col("score") >= confidence).cast("int"))
+        return scores.groupBy("context").agg(F.when(
+            known >= support, F.sum(F.col("n") * F.col("score")) / F.first("total")).otherwise(0.0).alias("trust"))
+
     for _ in range(rounds):
-        trust = scores.groupBy("context").agg((F.sum(F.col("n") * F.col("score")) / F.first("total")).alias("trust"))
-        best = edges.join(trust, "context").groupBy("value").agg(
+        best = edges.join(trust(scores), "context").groupBy("value").agg(
             F.greatest(F.max("trust"), F.max("seed").cast("double")).alias("score"))
         scores = staged(edges.select("context", "value", "n", "total").join(best, "value"), "pii-scores")
-    return (scores.groupBy("context").agg((F.sum(F.col("n") * F.col("score")) / F.first("total")).alias("trust"))
-            .where(F.col("trust") >= confidence).select("context"))
+    return trust(scores).where(F.col("trust") >= confidence).select("context")
 
 
-def find(docs: DataFrame, text: str = "text", key: str = "doc_id", support: float = 0.002, confidence: float = 0.6,
+def find(docs: DataFrame, text: str = "text", key: str = "doc_id", support: int = 3, confidence: float = 0.6,
          rounds: int = 3) -> DataFrame:
     """``key, text_hash`` and an array of spans for each kind and for ``other``, one row for each row of ``docs``."""
     body = F.coalesce(F.col(text), F.lit(""))

@@ -138,6 +138,25 @@ def test_personal_data_is_found_masked_and_extended_by_context(spark):
     assert masked[len(texts) - 1] == "my account id <other> is new"
 
 
+def test_context_is_trusted_whatever_the_size_of_the_corpus(spark):
+    """Addresses and account numbers are made up for the test."""
+    texts = [f"write to{i % 40} u{i}@mail.example.org now" for i in range(4000)]
+    texts += [f"my account id {n}@mail.example.org is new" for n in range(4)] + ["my account id QX-77812-K is new"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert pii.mask(rows).where(f"doc_id = {len(texts) - 1}").first().text == "my account id <other> is new"
+
+
+def test_identifiers_found_in_one_round_lead_to_new_contexts(spark):
+    """Addresses and account numbers are made up for the test."""
+    texts = [f"my account id {n}@mail.example.org is new" for n in range(40)]
+    texts += [f"my account id QX-7781{n} is new" for n in range(4)]
+    texts += [f"sent under reference QX-7781{n} today" for n in range(4)] + ["sent under reference ZZ-90125 today"]
+    texts += ["made in year 1999 here", "made in year 2001 here", "made in year 2002 here", "made in year 2003 here"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in pii.mask(rows).orderBy("doc_id").collect()]
+    assert masked[48] == "sent under reference <other> today" and masked[49:] == texts[49:]
+
+
 def test_spans_are_written_with_their_kind(spark, sf0001):
     from dumpwright.llm.queries import find_personal_data
 
