@@ -11,7 +11,7 @@ rounds. Candidates that follow a context of high confidence are reported as
 kind ``other``.
 
 Positions are code points, the end is exclusive. A null text is empty. Rows
-with equal key and text get equal spans.
+with equal key and text get equal spans; a null key equals a null key.
 """
 
 from __future__ import annotations
@@ -165,7 +165,9 @@ def find(docs: DataFrame, text: str = "text", key: str = "doc_id", support: int
                                       confidence, rounds), "pii-trusted")
     more = (others.join(trusted, F.col("s.before") == F.col("context")).groupBy(key, "text_hash")
             .agg(F.array_sort(F.collect_set("s")).alias("other")))
-    return (found.drop("candidates").join(staged(more, "pii-found"), [key, "text_hash"], "left")
+    more = staged(more.select(F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), "other"), "pii-found")
+    return (found.drop("candidates").join(more, F.col(key).eqNullSafe(F.col("_key")) & (
+        F.col("text_hash") == F.col("_hash")), "left").drop("_key", "_hash")
             .withColumn("other", F.coalesce("other", F.array().cast(SPAN))))
 
 
@@ -184,6 +186,6 @@ def mask(docs: DataFrame, text: str = "text", key: str = "doc_id", **search) ->
 
     masked = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
                          lambda a: F.concat(a["out"], F.substr(F.col(text), a["at"] + 1)))
-    joined = docs.join(staged(marks, "pii-marks"), (F.col(key) == F.col("_key")) & (
+    joined = docs.join(staged(marks, "pii-marks"), F.col(key).eqNullSafe(F.col("_key")) & (
         F.xxhash64(F.coalesce(F.col(text), F.lit(""))) == F.col("text_hash")), "left")
     return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(masked)).select(docs.columns)

@@ -157,6 +157,14 @@ def test_identifiers_found_in_one_round_lead_to_new_contexts(spark):
     assert masked[48] == "sent under reference <other> today" and masked[49:] == texts[49:]
 
 
+def test_rows_without_a_key_are_masked(spark):
+    """Addresses and account numbers are made up for the test."""
+    texts = [f"my account id {n}@mail.example.org is new" for n in range(12)] + ["my account id QX-77812-K is new"]
+    rows = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    assert Counter(r.text for r in pii.mask(rows).collect()) == {
+        "my account id <email> is new": 12, "my account id <other> is new": 1}
+
+
 def test_spans_are_written_with_their_kind(spark, sf0001):
     from dumpwright.llm.queries import find_personal_data
 
