@@ -2,7 +2,7 @@
 
 Each rule looks at one measure of a text and votes good or bad, or abstains.
 Expectation-maximisation estimates from the votes alone how often each rule is
-right on good and on bad texts. A text stays if the probability that it is
+right on good texts and on several kinds of bad texts. A text stays if the probability that it is
 good, given all votes, is at least one half. Texts with the same votes count as
 one row, so the estimate runs over a table that is as small as the number of
 combinations, whatever the size of the corpus.
@@ -14,6 +14,7 @@ the one before. A null text has no words.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +33,6 @@ RULES = [
 ]
 
 
-#: A rule votes bad on at most this share of the good texts. Most bad texts are bad in one way only: a rule votes
-#: good on at least this share of them, and bad on at least that share.
-WRONG_AT_MOST, LOOKS_GOOD, SEEN_BY_RULE = 0.002, 0.8, 0.1
-
-
 def let(value: Column, use) -> Column:
     """``use(value)`` with the value worked out once, even where a lambda function reads it for every element."""
     return F.transform(F.array(value), use)[0]
@@ -92,42 +88,47 @@ def votes() -> dict[str, Column]:
                          f"when {measure} > {bad} then -1 else 0 end") for name, measure, good, bad in RULES}
 
 
-def posterior(prior: float, rates: dict[str, tuple[float, float, float, float]]) -> Column:
+def posterior(shares: np.ndarray, rates: np.ndarray) -> Column:
     """Probability of a good text given its votes.
 
-    ``rates`` holds for each rule how often it votes good and bad on good texts, and on bad texts.
-    A rule that abstains says nothing.
+    ``shares`` holds the share of good texts and of each kind of bad text,
+    ``rates`` how often each rule that votes calls a text of that kind bad. A
+    rule that abstains says nothing.
     """
-    odds = F.log(F.lit(prior / (1 - prior)))
-    for name, (gg, gb, bg, bb) in rates.items():
-        odds = odds + F.when(F.col(name) == 1, F.log(F.lit(gg / bg))).when(
-            F.col(name) == -1, F.log(F.lit(gb / bb))).otherwise(0.0)
-    return 1 / (1 + F.exp(-odds))
+    weights = []
+    for share, row in zip(shares.tolist(), rates.tolist()):
+        weight = F.lit(share)
+        for (name, *_), bad in zip(RULES, row):
+            weight = weight * F.when(F.col(name) == 1, 1 - bad).when(F.col(name) == -1, bad).otherwise(1.0)
+        weights.append(weight)
+    return weights[0] / sum(weights[1:], weights[0])
 
 
-def estimate(voted: DataFrame, rounds: int = 15) -> Column:
-    """The posterior after expectation-maximisation over the votes of all texts.
+def fit(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Shares and rates by expectation-maximisation, from the different rows of votes and their counts.
 
-    It starts from rules that are mostly right, and counts a few made-up texts
-    of each kind so that no rate becomes 0 or 1.
+    Bad texts are bad in different ways, so each rule starts with a kind of its
+    own, on which the other rules vote as on good texts. One made-up text of
+    each kind keeps every rate between 0 and 1.
     """
-    names = [r[0] for r in RULES]
-    table = staged(voted.groupBy(*names).count(), "votes").coalesce(1).cache()
-    prior, rates = 0.8, dict.fromkeys(names, (0.8, 0.05, 0.4, 0.4))
+    n = len(RULES)
+    start = np.full((n + 1, n), 0.02)
+    start[np.arange(1, n + 1), np.arange(n)] = 0.95
+    shares, rates = np.array([0.8, *[0.2 / n] * n]), start
+    good, bad = (votes == 1).astype(float), (votes == -1).astype(float)
     for _ in range(rounds):
-        p = posterior(prior, rates)
-        good, bad = F.col("count") * p, F.col("count") * (1 - p)
-        sums = [F.sum(kind * (F.col(n) == vote).cast("int")) for n in names for kind in (good, bad) for vote in (1, -1)]
-        total_good, total_bad, *s = (x or 0.0 for x in table.agg(F.sum(good), F.sum(bad), *sums).first())
-        prior = (total_good + 4) / (total_good + total_bad + 5)
-        # Bad texts are bad in different ways. Without a bound, one kind that few rules see would pass for good.
-        rates = {n: ((s[4 * i] + 8) / (total_good + 10),
-                     min((s[4 * i + 1] + 0.1) / (total_good + 10), WRONG_AT_MOST),
-                     max((s[4 * i + 2] + 4) / (total_bad + 10), LOOKS_GOOD),
-                     max((s[4 * i + 3] + 4) / (total_bad + 10), SEEN_BY_RULE))
-                 for i, n in enumerate(names)}
-    table.unpersist()
-    return posterior(prior, rates)
+        weights = shares * np.exp(good @ np.log(1 - rates).T + bad @ np.log(rates).T)
+        weights *= (counts / weights.sum(1))[:, None]
+        shares = (weights.sum(0) + 1) / (weights.sum() + n + 1)
+        rates = (weights.T @ bad + start) / (weights.T @ (good + bad) + 1)
+    return shares, rates
+
+
+def estimate(voted: DataFrame) -> Column:
+    """The posterior after expectation-maximisation over the votes of all texts."""
+    names = [r[0] for r in RULES]
+    rows = np.array(voted.groupBy(*names).count().collect(), float).reshape(-1, len(names) + 1)
+    return posterior(*fit(rows[:, :-1], rows[:, -1]))
 
 
 def judge(docs: DataFrame, text: str = "text", least: float = 0.5, keep: list[str] | None = None) -> DataFrame:

@@ -121,6 +121,18 @@ def test_votes_drop_junk_and_keep_prose(spark):
     assert kept == set(range(60))
 
 
+@pytest.mark.parametrize("junk", [0.01, 0.2])
+def test_rare_and_common_junk_of_several_kinds_is_told_from_good_texts(junk):
+    """Votes are made up: three kinds of junk, two of them seen by one rule only."""
+    n = 100_000
+    good, one, other, two = [1] * 6, [-1, 1, 1, 1, 1, 1], [1, -1, 1, 1, 1, 1], [1, 1, -1, -1, 1, 1]
+    counts = np.array([n * (1 - junk), n * junk / 2, n * junk / 4, n * junk / 4])
+    votes = np.array([good, one, other, two])
+    shares, rates = quality_rules.fit(votes, counts)
+    weights = shares * np.prod(np.where(votes[:, None] == 1, 1 - rates, rates), 2)
+    assert (weights[:, 0] / weights.sum(1) >= 0.5).tolist() == [True, False, False, False]
+
+
 def test_personal_data_is_found_masked_and_extended_by_context(spark):
     texts = ["Mail a.b@c.example.org, ip 10.0.0.255 or 10.0.0.256.", "é +1 (706) 555-3138 and 4111 1111 1111 1111",
              None, "", "9" * 3000, "a@b.c%x@y.z 1.2.3.4.5.6.7.8", "a" * 20000]
