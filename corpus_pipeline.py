@@ -17,9 +17,12 @@ from dumpwright.llm.common import fold, staged, table
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents whose probability of good quality is at least 0.7."""
+    """Keep the documents whose probability of good quality is at least 0.7; all, if no labels tell good from poor."""
     labels = table(spark, tables_dir, "labels").where(fold(F.col("doc_id"), 4) != 2)
-    scored = quality_model.score(docs, quality_model.train(docs, labels), name="_quality")
+    model = quality_model.train(docs, labels)
+    if model.network is None:
+        return docs
+    scored = quality_model.score(docs, model, name="_quality")
     return scored.where("_quality >= 0.7").select(docs.columns)
 
 

@@ -266,6 +266,14 @@ def test_empty_tables_give_empty_results(spark):
         assert result.count() == 0
 
 
+@pytest.mark.parametrize("labels", [[], [(i, None) for i in range(20)]])
+def test_all_documents_stay_without_usable_labels(spark, docs, scratch, labels):
+    from corpus_pipeline import drop_poor_texts
+
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    assert drop_poor_texts(spark, docs, scratch).count() == docs.count() > 0
+
+
 def test_pooled_vectors_are_means_over_texts_of_any_length():
     import numpy as np
 
