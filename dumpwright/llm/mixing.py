@@ -55,7 +55,7 @@ def source_targets(rows: DataFrame, weights: tuple[float, ...], share: float, mo
 
 
 def thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add to each source how often it is taken whole, ``times``, and the hash ``cut`` below which rows come once more."""
+    """Add to each source how often it is taken whole, ``times``, and the hash ``cut`` up to which rows come once more."""
     times = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
     plan = targets.withColumn("times", times.cast("int")).withColumn(
         "budget", F.greatest(F.lit(0.0), F.col("target") - F.col("times") * F.col("source_size")))
@@ -86,8 +86,8 @@ def thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
             break
     # The last row or rows of one hash are taken if that comes nearer to the budget.
     spent = (F.col("times") > 0) & (F.col("target") <= F.col("times") * F.col("source_size"))
-    cut = F.when(spent, 0).when(F.col("n").isNull() | (F.col("n") > 2 * F.col("budget")), F.col("low")).otherwise(
-        F.col("low") + F.shiftleft(F.lit(1).cast("long"), shift))
+    cut = (F.when(spent, -1).when(F.col("n").isNull(), F.col("low"))
+           .when(F.col("n") > 2 * F.col("budget"), F.col("low") - 1).otherwise(F.col("low") + (2**shift - 1)))
     return open_.select(*targets.columns, "times", cut.alias("cut"))
 
 
@@ -107,7 +107,7 @@ def with_repeats(rows: DataFrame, plan: DataFrame, key: str = "doc_id", source:
     new = ["source_size", "target", "repeats"]
     joined = rows.drop(*new).join(plan, F.col(source).eqNullSafe(F.col("_source")))
     hash_ = row_hash(key)
-    return joined.withColumn("repeats", F.col("times") + (hash_ < F.col("cut")).cast("int")).drop(
+    return joined.withColumn("repeats", F.col("times") + (hash_ <= F.col("cut")).cast("int")).drop(
         "_source", "times", "cut")
 
 
