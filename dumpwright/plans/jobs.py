@@ -28,6 +28,7 @@ from dumpwright.operators.keyed import insert_ignore, skip_existing
 from dumpwright.operators.parse import parse_objects, parse_records, valid_records, validation_report
 from dumpwright.operators.project import fill_defaults as _fill_defaults
 from dumpwright.operators.project import project
+from dumpwright.operators.threads import reply_threads
 from dumpwright.plans.load import (
     ALLOWLIST_SCHEMA, FIRST_WINS, INSERT_IGNORE, UPSERT, Targets, check_strategy, current_origins, load_added_names,
     load_lines, origin_table, report_drift, stage_outcomes,
@@ -456,6 +457,11 @@ def thread_coverage(spark: SparkSession, d: str) -> DataFrame:
                          comments.alias("comments"), (F.col("num_comments") - comments).alias("gap"))
 
 
+def comment_threads(spark: SparkSession, d: str) -> DataFrame:
+    """Where the reply thread of each loaded comment starts, how deep the comment lies and whether any is missing above."""
+    return reply_threads(load_comment_lines(spark, d), run_folder(spark, "comment_threads"))
+
+
 def _merge_job(spark: SparkSession, d: str, kind: str) -> DataFrame:
     check_strategy(UPSERT, skip_existing=False)
     targets = _seeded_targets(spark, d, f"upsert_{kind}", (kind,))
