@@ -44,6 +44,7 @@ REPORT_COLUMNS = ["path", "kind", "status", "lines", "rejected", "filtered", "du
 COUNT_COLUMNS = ["lines", "rejected", "filtered", "duplicates", "inserted"]
 LOADED = "loaded"
 SKIPPED = "skipped"
+RECOVERED = "recovered"
 
 
 def ingest_manifest(
@@ -65,7 +66,8 @@ def ingest_manifest(
     inserted`` of this run.
     """
     ledger = Ledger(spark, f"{targets.root}/ledger")
-    routed = route_archives(manifest.select("path")).persist()
+    route_archives(manifest.select("path")).write.mode("overwrite").parquet(f"{work}/listed")
+    routed = spark.read.parquet(f"{work}/listed")
     pending = progress.pending_archives(routed, ledger.current())
     pending.write.mode("overwrite").parquet(f"{work}/pending")
     pending = spark.read.parquet(f"{work}/pending")
@@ -106,13 +108,17 @@ def ingest_manifest(
     empty_done = status.where((F.col("status") == COMPLETE) & (F.col("lines") == 0)).select(
         F.col("path").alias("fname"), F.lit(0).cast("bigint").alias("total_lines"),
         F.lit(0).cast("bigint").alias("total_read"), F.lit(True).alias("is_done"))
-    damaged = status.where(F.col("status") == DAMAGED).select(
-        F.col("path").alias("fname"), F.lit(0).cast("bigint").alias("total_lines"),
-        F.lit(0).cast("bigint").alias("total_read"), F.lit(False).alias("is_done"))
+    # A damaged archive keeps the line saved when it was read in part.
+    saved = ledger.current().select("fname", "total_lines", "total_read")
+    damaged = (status.where(F.col("status") == DAMAGED).select(F.col("path").alias("fname")).join(saved, "fname", "left")
+               .na.fill(0, ["total_lines", "total_read"])
+               .select("*", F.lit(False).alias("is_done"), F.lit(True).alias("damaged")))
     damaged_rows = status.where(F.col("status") == DAMAGED).select("path", "error")
     if n := damaged_rows.count():
         log.warning("%d damaged archives left pending; %s/status lists them with their errors", n, work)
-    ledger.record(done.unionByName(empty_done).unionByName(damaged))
+    entries = done.unionByName(empty_done).withColumn("damaged", F.lit(False)).unionByName(damaged)
+    entries.write.mode("overwrite").parquet(f"{work}/progress")
+    ledger.record(spark.read.schema(entries.schema).parquet(f"{work}/progress"))
 
     report = (
         routed.join(status.select("path", "status"), "path", "left")
@@ -127,7 +133,6 @@ def ingest_manifest(
         )
     )
     report.write.mode("overwrite").parquet(f"{work}/report")
-    routed.unpersist()
     return spark.read.parquet(f"{work}/report")
 
 
@@ -141,3 +146,23 @@ def ingest_archives(
 ) -> DataFrame:
     """Run the whole load over the archive tree at ``root``; see :func:`ingest_manifest`."""
     return ingest_manifest(spark, list_archive_tree(spark, root), allowlist, targets, work, **options)
+
+
+def retry_damaged(
+    spark: SparkSession,
+    root: str,
+    allowlist: DataFrame,
+    targets: Targets,
+    work: str,
+    **options,
+) -> DataFrame:
+    """Read again the listed archives that the ledger holds as damaged, and no others.
+
+    Returns their run report, with status 'recovered' for an archive that now
+    decodes to its end; it is loaded and marked done.  The others stay as they
+    are.  Repeating the retry changes nothing.  See :func:`ingest_manifest`.
+    """
+    damaged = Ledger(spark, f"{targets.root}/ledger").damaged()
+    manifest = list_archive_tree(spark, root).join(damaged, "path", "left_semi")
+    report = ingest_manifest(spark, manifest, allowlist, targets, work, **options)
+    return report.replace({LOADED: RECOVERED}, subset=["status"])

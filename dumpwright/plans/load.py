@@ -258,7 +258,8 @@ def load_staged(
         new_rows = insert_ignore(kept, target.read(), keep_order=True)
         new_rows.write.mode("overwrite").parquet(f"{work}/inserted_{kind}")
         inserted = staged.sparkSession.read.parquet(f"{work}/inserted_{kind}")
-        target.append(inserted.select(*columns))
+        if not inserted.isEmpty():
+            target.append(inserted.select(*columns))
     else:
         merged = upsert(kept, target.read(), columns, preserve=("subreddit_id",) if kind == "submission" else ())
         target.replace(merged)

@@ -60,7 +60,7 @@ def open_path(path: str):
 
         scheme, rest = path.split("://", 1)
         filesystem, p = pafs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}")
-        return filesystem.open_input_stream(p)
+        return filesystem.open_input_stream(p, compression=None)  # archives come as stored
     local = path[len("file:"):] if path.startswith("file:") else path
     while local.startswith("//"):
         local = local[1:]
