@@ -13,14 +13,18 @@ def skip_existing(incoming: DataFrame, stored: DataFrame, key: str = "id") -> Da
     return incoming.join(stored.select(key).where(F.col(key).isNotNull()), key, "left_anti")
 
 
-def insert_ignore(incoming: DataFrame, stored: DataFrame, key: str = "id", keep_order: bool = False) -> DataFrame:
+def insert_ignore(incoming: DataFrame, stored: DataFrame, key: str = "id", keep_order: bool = False,
+                  buckets: int | None = None) -> DataFrame:
     """Rows an insert-ignore load appends: the first incoming row per new key.
 
     ``incoming`` carries the order columns ``path, line_no``.  Both steps
     partition on the key, so the anti-join reuses the shuffle of the
-    first-row aggregate.
+    first-row aggregate.  With the number of ``buckets`` of a stored table
+    that is bucketed by the key, only incoming rows are shuffled, whatever
+    the session's number of shuffle partitions.
     """
-    return skip_existing(first_per_key(incoming, key, keep_order=keep_order), stored, key)
+    first = first_per_key(incoming, key, keep_order=keep_order)
+    return skip_existing(first.repartition(buckets, key) if buckets else first, stored, key)
 
 
 def upsert(
@@ -30,7 +34,7 @@ def upsert(
     key: str = "id",
     preserve: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The table after a last-wins merge.
+    """The table, or the part of it that ``stored`` holds, after a last-wins merge.
 
     For each incoming key its last row (by ``path, line_no``) replaces the
     stored values of every column except the key and ``preserve`` (which keep

@@ -23,8 +23,10 @@ from dumpwright.operators.diagnostics import diagnose_rejects, reconcile_counts
 from dumpwright.operators.filter import keep_listed
 from dumpwright.operators.dedupe import first_per_key, last_per_key
 from dumpwright.operators.keyed import insert_ignore, upsert
+from dumpwright.operators.keyed import skip_existing as skip_existing_ids
 from dumpwright.operators.parse import parse_records
 from dumpwright.operators.project import project
+from dumpwright.sinks.bucketed import BucketedTable
 from dumpwright.sinks.parquet import ParquetTable, write_partitioned_replace
 
 log = logging.getLogger(__name__)
@@ -44,8 +46,9 @@ class Targets:
     def table(self, name: str) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/{name}", S.TABLE_SPECS[name].schema)
 
-    def for_kind(self, kind: str) -> ParquetTable:
-        return self.table(S.TARGET_FOR_KIND[kind].name)
+    def for_kind(self, kind: str) -> BucketedTable:
+        spec = S.TARGET_FOR_KIND[kind]
+        return BucketedTable(self.spark, f"{self.root}/{spec.name}", spec.schema, spec.key)
 
     @property
     def quarantine(self) -> str:
@@ -177,11 +180,11 @@ ORIGIN_SCHEMA = T.StructType([
 ])
 
 
-def origin_table(targets: Targets, kind: str) -> ParquetTable:
-    return ParquetTable(targets.spark, f"{targets.for_kind(kind).location}_origin", ORIGIN_SCHEMA)
+def origin_table(targets: Targets, kind: str) -> BucketedTable:
+    return BucketedTable(targets.spark, f"{targets.for_kind(kind).location}_origin", ORIGIN_SCHEMA)
 
 
-def current_origins(origins: ParquetTable) -> DataFrame:
+def current_origins(origins: BucketedTable) -> DataFrame:
     """Earliest recorded (path, line_no) per stored id."""
     first = origins.read().groupBy("id").agg(F.min(F.struct("path", "line_no")).alias("o"))
     return first.select("id", F.col("o.path").alias("o_path"), F.col("o.line_no").alias("o_line_no"))
@@ -192,8 +195,8 @@ def merge_first_wins(staged: DataFrame, kind: str, targets: Targets, work: str)
 
     Next to the keyed table an origin table records the (path, line_no) of
     every row stored this way.  A later run holding an earlier record of a
-    stored id replaces that row (a new snapshot, only when it happens); rows
-    without an origin (stored by other means) are never replaced.  A new
+    stored id replaces that row (only the buckets with such rows are written
+    again); rows without an origin (stored by other means) are never replaced.  A new
     row's origin is written before the row, a replaced row's after it: a run
     that stopped in between and is replayed finds the row still to write.
     Returns the rows written,
@@ -206,8 +209,7 @@ def merge_first_wins(staged: DataFrame, kind: str, targets: Targets, work: str)
     candidates = first_per_key(staged.where("kept").select("path", "line_no", *columns))
     candidates.write.mode("overwrite").parquet(f"{work}/first_wins_{kind}/candidates")
     cand = spark.read.parquet(f"{work}/first_wins_{kind}/candidates")
-    stored_ids = target.read().select("id")
-    new = cand.join(stored_ids, "id", "left_anti")
+    new = skip_existing_ids(cand.repartition(target.buckets(), "id"), target.read())
     before = (F.col("path") < F.col("o_path")) | (
         (F.col("path") == F.col("o_path")) & (F.col("line_no") < F.col("o_line_no"))
     )
@@ -216,11 +218,13 @@ def merge_first_wins(staged: DataFrame, kind: str, targets: Targets, work: str)
     earlier = spark.read.parquet(f"{work}/first_wins_{kind}/earlier")
     new.write.mode("overwrite").parquet(f"{work}/first_wins_{kind}/new")
     new = spark.read.parquet(f"{work}/first_wins_{kind}/new")
-    origins.append(new.select("id", "path", "line_no"))
-    target.append(new.select(*columns))
-    if earlier.limit(1).count():
-        kept = target.read().join(earlier.select("id"), "id", "left_anti")
-        target.replace(kept.unionByName(earlier.select(*columns)))
+    if not new.isEmpty():
+        origins.append(new.select("id", "path", "line_no"))
+        target.append(new.select(*columns))
+    if not earlier.isEmpty():
+        changed = target.read(target.changed_parts(earlier.select("id")))
+        kept = changed.join(earlier.select("id"), "id", "left_anti")
+        target.replace_parts(kept.unionByName(earlier.select(*columns)))
         origins.append(earlier.select("id", "path", "line_no"))
     return new.unionByName(earlier)
 
@@ -228,7 +232,7 @@ def merge_first_wins(staged: DataFrame, kind: str, targets: Targets, work: str)
 @dataclass
 class LoadResult:
     counts: DataFrame  # per path: lines, rejected, filtered, duplicates, inserted
-    inserted: DataFrame  # the rows appended, with path and line_no
+    inserted: DataFrame  # the lines whose records were written: at least path, line_no, id and subreddit
 
 
 def load_staged(
@@ -244,7 +248,7 @@ def load_staged(
 
     insert-ignore: the first kept record per id in (path, line_no) order is
     appended unless the table holds the id.  upsert: the last kept record per
-    id replaces the stored values (a new table snapshot).
+    id replaces the stored values; buckets without such an id stay as they are.
     """
     check_strategy(strategy, strategy != UPSERT if skip_existing is None else skip_existing)
     spec = S.TARGET_FOR_KIND[kind]
@@ -255,14 +259,17 @@ def load_staged(
     if strategy == FIRST_WINS:
         inserted = merge_first_wins(staged, kind, targets, work)
     elif strategy == INSERT_IGNORE:
-        new_rows = insert_ignore(kept, target.read(), keep_order=True)
-        new_rows.write.mode("overwrite").parquet(f"{work}/inserted_{kind}")
-        inserted = staged.sparkSession.read.parquet(f"{work}/inserted_{kind}")
+        # The new ids are found from narrow rows first, so that texts are shuffled and written once.
+        found = insert_ignore(kept.select("path", "line_no", "id", "subreddit"), target.read(), keep_order=True,
+                              buckets=target.buckets())
+        found.write.mode("overwrite").parquet(f"{work}/inserted_{kind}")
+        inserted = staged.sparkSession.read.schema(found.schema).parquet(f"{work}/inserted_{kind}")
         if not inserted.isEmpty():
-            target.append(inserted.select(*columns))
+            target.append(first_per_key(kept, keep_order=False).join(inserted.select("id"), "id", "left_semi"))
     else:
-        merged = upsert(kept, target.read(), columns, preserve=("subreddit_id",) if kind == "submission" else ())
-        target.replace(merged)
+        changed = target.read(target.changed_parts(kept.select("id")))
+        merged = upsert(kept, changed, columns, preserve=("subreddit_id",) if kind == "submission" else ())
+        target.replace_parts(merged)
         # Rows written by the merge: the last kept record of every id.
         inserted = last_per_key(kept, keep_order=True)
     counts = reconcile_counts(staged.select("path", "valid", "kept"), inserted)

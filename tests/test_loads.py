@@ -191,7 +191,7 @@ def test_first_wins_replay_after_a_stop_between_writes_ends_clean(spark, scratch
     """Stop the load of an earlier record after each of its table writes, then replay it."""
     from dumpwright import schemas as S
     from dumpwright.plans.load import Targets, merge_first_wins
-    from dumpwright.sinks.parquet import ParquetTable
+    from dumpwright.sinks.bucketed import BucketedTable
 
     def outcome(path, score):
         row = {f.name: None for f in S.SUBMISSIONS.schema} | {"id": "a", "score": score, "path": path, "line_no": 1,
@@ -213,8 +213,8 @@ def test_first_wins_replay_after_a_stop_between_writes_ends_clean(spark, scratch
             return run
 
         with monkeypatch.context() as m:
-            m.setattr(ParquetTable, "append", stopping(ParquetTable.append))
-            m.setattr(ParquetTable, "replace", stopping(ParquetTable.replace))
+            m.setattr(BucketedTable, "append", stopping(BucketedTable.append))
+            m.setattr(BucketedTable, "replace_parts", stopping(BucketedTable.replace_parts))
             try:
                 merge_first_wins(outcome("a", 1), "submission", targets, f"{scratch}/w{stop_after}")
             except RuntimeError:
