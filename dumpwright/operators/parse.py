@@ -81,8 +81,14 @@ def _object_of(parsed: Column, mark: str) -> Column:
     return F.when(F.coalesce(is_pair, F.lit(False)), first.try_cast("map<string,variant>"))
 
 
-def _type_reason_sql(allow_unknown: bool) -> str:
-    """Finding for one present key as SQL over the lambda fields ``e.x`` (type code), ``e.t`` and ``e.v``."""
+def _type_reason_sql(allow_unknown: bool, line: str) -> str:
+    """Finding for one present key as SQL over the lambda fields ``e.k``, ``e.x`` (type code), ``e.t`` and ``e.v``.
+
+    A variant does not tell an integer literal beyond 64 bits from a number
+    such as 9223372036854775808.0, nor from a double if it has over 38
+    digits.  Only such values are looked up in the ``line`` again, where an
+    integer literal reads as digits alone.
+    """
     x, t, v = "e.x", "e.t", "e.v"
     n = f"try_variant_get({v}, '$', 'bigint')"
     d = f"try_variant_get({v}, '$', 'decimal(38,0)')"
@@ -91,6 +97,7 @@ def _type_reason_sql(allow_unknown: bool) -> str:
     wrong, out = quote(S.WRONG_TYPE), quote(S.OUT_OF_RANGE)
     lo, hi = S.MIN_EPOCH_SECONDS, S.MAX_EPOCH_SECONDS
     in_range = epoch_in_range_sql(v, lo, hi, t)
+    written = f"get_json_object({line}, concat('$.', e.k))"
     return (
         f"CASE WHEN {x} IS NULL THEN {unknown} "
         f"WHEN {t} = 'VOID' OR {x} = 'any' THEN NULL "
@@ -101,8 +108,9 @@ def _type_reason_sql(allow_unknown: bool) -> str:
         f"WHEN {ints} AND {t} = 'BIGINT' THEN "
         f"CASE WHEN {x} = 'i32' AND NOT ({n} BETWEEN {-(2**31)} AND {2**31 - 1}) THEN {out} "
         f"WHEN {x} = 'u64' AND {n} < 0 THEN {out} END "
-        f"WHEN {ints} AND {t} RLIKE {quote(INT_DECIMAL)} THEN "
-        f"CASE WHEN {d} BETWEEN {decimal(I64_MIN)} AND {decimal(I64_MAX)} THEN {wrong} "
+        f"WHEN {ints} AND ({t} = 'DOUBLE' OR {t} RLIKE {quote(INT_DECIMAL)}) THEN "
+        f"CASE WHEN coalesce({d} BETWEEN {decimal(I64_MIN)} AND {decimal(I64_MAX)}, false) THEN {wrong} "
+        f"WHEN NOT coalesce({written} RLIKE '^-?[0-9]+$', false) THEN {wrong} "
         f"WHEN {x} = 'u64' AND {d} BETWEEN {decimal(0)} AND {decimal(U64_MAX)} THEN NULL "
         f"ELSE {out} END "
         f"WHEN {ints} THEN {wrong} "
@@ -113,8 +121,9 @@ def _type_reason_sql(allow_unknown: bool) -> str:
     )
 
 
-def findings_sql(schema: S.RecordSchema, allow_unknown: bool, rec: str = "rec") -> str:
-    """SQL of the findings array of a parsed record column ``rec`` (map<string, variant>).
+def findings_sql(schema: S.RecordSchema, allow_unknown: bool, rec: str = "rec",
+                 line: str = "ltrim('\\0', line)") -> str:
+    """SQL of the findings array of a parsed record column ``rec`` (map<string, variant>) of the text ``line``.
 
     Built as one SQL expression: the spec of the closed schema is a literal
     map from key to type code, and each present key is typed once.
@@ -133,7 +142,7 @@ def findings_sql(schema: S.RecordSchema, allow_unknown: bool, rec: str = "rec")
         f"'x', try_element_at({spec}, e.key), 't', schema_of_variant(e.value)))"
     )
     present = (
-        f"filter(transform({typed}, e -> named_struct('field', e.k, 'reason', {_type_reason_sql(allow_unknown)})), "
+        f"filter(transform({typed}, e -> named_struct('field', e.k, 'reason', {_type_reason_sql(allow_unknown, line)})), "
         f"f -> f.reason IS NOT NULL)"
     )
     malformed = f"array(named_struct('field', CAST(NULL AS STRING), 'reason', {quote(S.MALFORMED)}))"

@@ -91,6 +91,22 @@ def test_comment_rules(spark):
         assert valid == (not expected)
 
 
+NUMBERS = ["5", "-5", "5.0", "5e0", "-0", "3000000000", "9223372036854775807", "9223372036854775808", "9223372036854775808.0",
+           "-9223372036854775808", "-9223372036854775809", "-9223372036854775809.0", "18446744073709551615",
+           "18446744073709551616", "18446744073709551615.0", "1" * 38, "1" * 39, "-" + "1" * 40, "1" * 40 + ".0",
+           "1" * 40 + ".5", "1e2", "1E30", "1e18", "123456789012345678901234567890e-10", "0.1e40"]
+
+
+@pytest.mark.parametrize("kind, base, fields", [
+    ("comment", COMMENT, ["score", "gilded", "parent_id", "approved_at_utc", "created_utc", "author"]),
+    ("submission", SUBMISSION, ["num_comments", "score", "thumbnail_width", "edited", "title"])])
+def test_numbers_are_judged_as_written(spark, kind, base, fields):
+    lines = ["\x00" * (i % 3) + _line(base, **{f: "NUMBER"}).replace('"NUMBER"', n)
+             for f in fields for i, n in enumerate(NUMBERS)]
+    for line, got in zip(lines, _validate(spark, lines, kind)):
+        assert got == plain_validator.validate(line, kind)[:2], line
+
+
 def test_nested_repeated_key_is_legal(spark):
     # A repeated key inside a nested value is accepted; only top-level repeats are malformed.
     line = _line(COMMENT)[:-1] + ',"gildings":{"a":1,"a":2}}'
@@ -165,7 +181,8 @@ def _random_value():
     from hypothesis import strategies as st
 
     scalars = st.one_of(
-        st.none(), st.booleans(), st.integers(min_value=-(2**70), max_value=2**70),
+        st.none(), st.booleans(), st.integers(min_value=-(2**70), max_value=2**70), st.integers(),
+        st.integers(min_value=10**37, max_value=10**45), st.sampled_from([2.0**63, -(2.0**63), 2.0**64, 1e15, 1e40]),
         st.floats(allow_nan=False, allow_infinity=False, width=64), st.text(max_size=6),
         st.from_regex(r"\A[+-]?[0-9]{1,21}\Z"),
     )
