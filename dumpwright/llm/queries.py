@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpwright.llm import (bpe, language_id, mixing, pii, quality_model, quality_rules, simhash, toxicity, url_rules,
-                            vector_search)
+from dumpwright.llm import (bpe, language_id, lexical_search, mixing, pii, quality_model, quality_rules, simhash, toxicity,
+                            url_rules, vector_search)
 from dumpwright.llm.common import fold, table
 
 
@@ -95,3 +95,8 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, table(spark, tables_dir, "labels").where(~held_out))
     return toxicity.score(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
