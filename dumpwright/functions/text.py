@@ -34,8 +34,3 @@ def file_name(path: Column | str) -> Column:
 def archive_kind(name: Column) -> Column:
     """'submission' when the text contains 'RS_' (case-sensitive), else 'comment'."""
     return F.when(name.contains("RS_"), F.lit("submission")).otherwise(F.lit("comment"))
-
-
-def round_half_away(x: Column, digits: int) -> Column:
-    """Round a double half away from zero to `digits` decimals."""
-    return F.round(x, digits)

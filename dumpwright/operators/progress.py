@@ -47,10 +47,6 @@ def ingest_metrics(lines: DataFrame, every: int = DEFAULT_EVERY) -> DataFrame:
     )
 
 
-def done_paths(ledger: DataFrame) -> DataFrame:
-    return ledger.where(F.col("is_done")).select(F.col("fname").alias("path")).distinct()
-
-
 def pending_archives(routed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Routed archives the ledger does not mark done, with ``resume_after`` (saved line count, 0 if none).
 

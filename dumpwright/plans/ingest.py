@@ -11,12 +11,14 @@ tables as a clean run:
    damaged archives as not done, so they stay pending and are tried again.
 
 Archives the ledger marks done are not read again; a part-read archive is
-read after its saved line.
+read after its saved line.  Staged lines and outcomes are deleted once all this
+is written; the work folder keeps the report and the archives' status.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from dumpwright.plans.ledger import Ledger
 from dumpwright.plans.load import (
     INSERT_IGNORE, QUARANTINE, Targets, load_staged, stage_outcomes, write_per_unit, write_quarantine,
 )
+from dumpwright.sinks import fs
 from dumpwright.sources.tables import spread
 from dumpwright.sources.archives import (
     COMPLETE,
@@ -34,6 +37,7 @@ from dumpwright.sources.archives import (
     list_archive_tree,
     route_archives,
     scan_archives,
+    scan_pieces,
     scan_status,
     scanned_lines,
 )
@@ -59,39 +63,43 @@ def ingest_manifest(
     allow_unknown: bool = False,
     on_error: str = QUARANTINE,
 ) -> DataFrame:
-    """Load the archives of ``manifest`` (``path``) and return the run report.
+    """Load the archives of ``manifest`` (``path, size_bytes``) and return the run report.
 
     Report: one row per archive with ``kind``, ``status`` ('loaded', 'skipped'
     or 'damaged') and the counts ``lines = rejected + filtered + duplicates +
     inserted`` of this run.
     """
     ledger = Ledger(spark, f"{targets.root}/ledger")
+    stage = f"{work}/stage-{uuid.uuid4().hex}"  # lines and records on their way; removed at the end
     route_archives(manifest.select("path")).write.mode("overwrite").parquet(f"{work}/listed")
     routed = spark.read.parquet(f"{work}/listed")
     pending = progress.pending_archives(routed, ledger.current())
+    pending = pending.join(manifest.select("path", "size_bytes"), "path")
     pending.write.mode("overwrite").parquet(f"{work}/pending")
     pending = spark.read.parquet(f"{work}/pending")
 
     # Decode each pending archive once; stage lines and status rows by record kind.
     kinds = pending.select("path", "kind", "resume_after")
     decoded = scan_archives(pending).join(kinds, "path")
-    decoded.write.mode("overwrite").partitionBy("kind").parquet(f"{work}/scan")
+    decoded.write.mode("overwrite").partitionBy("kind").parquet(f"{stage}/scan")
     # With nothing pending the folder holds no file to take the columns from.
-    scanned = spark.read.schema(decoded.schema).parquet(f"{work}/scan")
-    # One status row per archive, kept as its own small table: its size is
-    # known to the planner, so joining lines with it broadcasts it instead of
-    # shuffling every line by archive (a hot archive would be one skewed task).
-    scan_status(scanned).write.mode("overwrite").parquet(f"{work}/status")
+    scanned = spark.read.schema(decoded.schema).parquet(f"{stage}/scan")
+    # One row per decoded piece and per archive, kept as small tables: their
+    # sizes are known to the planner, so joining lines with them broadcasts them
+    # instead of shuffling every line by archive (a hot archive would be one skewed task).
+    scan_pieces(scanned).write.mode("overwrite").parquet(f"{work}/pieces")
+    pieces = spark.read.parquet(f"{work}/pieces")
+    scan_status(pieces).write.mode("overwrite").parquet(f"{work}/status")
     status = spark.read.parquet(f"{work}/status")
     complete = status.where(F.col("status") == COMPLETE).select("path")
 
     counts = []
     for kind in ("submission", "comment"):
         # Partition pruning reads only this kind's lines; resume strictly after the saved line.
-        lines = spread(scanned_lines(scanned.where(F.col("kind") == kind)))
+        lines = spread(scanned_lines(scanned.where(F.col("kind") == kind), pieces))
         todo = lines.join(complete, "path", "left_semi").where(F.col("line_no") > F.col("resume_after"))
         part = todo.select("path", "line_no", "line", "utf8_valid")
-        staged = stage_outcomes(part, kind, allowlist, f"{work}/outcomes_{kind}", allow_unknown=allow_unknown)
+        staged = stage_outcomes(part, kind, allowlist, f"{stage}/outcomes_{kind}", allow_unknown=allow_unknown)
         # The rest of a part-read archive is a unit of its own, beside the part read before.
         units = (pending.where(F.col("kind") == kind).join(complete, "path")
                  .select("path", F.col("resume_after").alias("batch")))
@@ -99,11 +107,11 @@ def ingest_manifest(
         if summary and kind == "submission":
             rows = staged.where("valid").select("path", *S.SUBMISSIONS_SMALL.schema.fieldNames())
             write_per_unit(rows, units, targets.summary_by_archive)
-        counts.append(load_staged(staged, kind, targets, work, strategy=strategy).counts)
+        counts.append(load_staged(staged, kind, targets, stage, strategy=strategy).counts)
     loaded = counts[0].unionByName(counts[1])
 
     # Progress is recorded only after the data of the archive is committed.
-    full = scanned_lines(scanned).join(complete, "path", "left_semi")
+    full = scanned_lines(scanned, pieces).join(complete, "path", "left_semi")
     done = progress.file_progress(full).select(F.col("path").alias("fname"), "total_lines", "total_read", "is_done")
     empty_done = status.where((F.col("status") == COMPLETE) & (F.col("lines") == 0)).select(
         F.col("path").alias("fname"), F.lit(0).cast("bigint").alias("total_lines"),
@@ -133,6 +141,7 @@ def ingest_manifest(
         )
     )
     report.write.mode("overwrite").parquet(f"{work}/report")
+    fs.remove(spark, stage)
     return spark.read.parquet(f"{work}/report")
 
 

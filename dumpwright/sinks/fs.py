@@ -38,9 +38,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p))
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
     fs, p = _fs_and_path(spark, path)
-    fs.mkdirs(p)
+    fs.delete(p, True)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -50,7 +51,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def open_path(path: str):
-    """Open a file for binary reading on an executor: local paths directly, other schemes via pyarrow.
+    """Open a file for binary reading, at any place, on an executor: local paths directly, other schemes via pyarrow.
 
     Hadoop's names for S3 stand for pyarrow's. A scheme that pyarrow does not
     know raises an error.
@@ -60,7 +61,7 @@ def open_path(path: str):
 
         scheme, rest = path.split("://", 1)
         filesystem, p = pafs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}")
-        return filesystem.open_input_stream(p, compression=None)  # archives come as stored
+        return filesystem.open_input_file(p)
     local = path[len("file:"):] if path.startswith("file:") else path
     while local.startswith("//"):
         local = local[1:]
