@@ -37,7 +37,11 @@ PATTERNS = {
 CANDIDATE = rf"(?<![^{SPACE}])[^0-9{SPACE}]*+[0-9][^{SPACE}]*+"
 #: The sieve for word pairs has two to this power of 64-bit words.
 SIEVE_BITS = 16
-SPAN = "array<struct<start:int,end:int,before:string,value:string>>"
+SPAN = "array<struct<start:int,end:int,before:string,value:string,word:int,last:int>>"
+#: Long hexadecimal numbers are keys or hashes: certain identifiers wherever a context leads to them.
+SECRET = "(?<![0-9A-Za-z])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])"
+#: Matches handled together.
+BLOCK = 100
 
 
 def digits(match: Column) -> Column:
@@ -60,33 +64,53 @@ CHECKS = {
 }
 
 
-def context(before: Column) -> Column:
-    """The last two words of the text before a match, in lower case; empty if there are fewer close by."""
-    return F.lower(F.array_join(F.split(F.regexp_extract(
-        F.right(before, F.lit(60)), rf"(?<![^{SPACE}])([^{SPACE}]++[{SPACE}]++[^{SPACE}]++)[{SPACE}]*+$", 1),
-        rf"[{SPACE}]+"), " "))
+def blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items: adding to a short array or text many times stays cheap."""
+    return let(items, lambda all_: F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / BLOCK).cast("int")),
+                                               lambda i: F.slice(all_, i * BLOCK + 1, F.lit(BLOCK))))
 
 
 def spans(text: Column, kind: str, pattern: str) -> Column:
-    """Matches of a pattern that pass the kind's check, with their positions.
+    """Matches of a pattern that pass the kind's check, with their positions and the two words before them.
 
-    The text between the matches gives the positions: both kinds of pieces
-    are measured in turn.
+    The texts before and in each match give the positions: characters and
+    runs of white space are counted. As no match starts or ends with white
+    space, the number of runs before it is also the place of its first word
+    among all words.
     """
     none = F.array().cast(SPAN)
-
-    def add(a: Column, piece: Column) -> Column:
-        start = a["at"] + F.length(piece["before"])
-        end = start + F.length(piece["match"])
-        one = F.struct(start.alias("start"), end.alias("end"), context(piece["before"]).alias("before"),
-                       piece["match"].alias("value"))
-        return F.struct(end.alias("at"), F.when(CHECKS[kind](piece["match"]), F.concat(a["found"], F.array(one)))
-                        .otherwise(a["found"]).alias("found"))
-
+    runs = lambda piece: F.regexp_count(piece, F.lit(f"[{SPACE}]+"))
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return let(matches, lambda m: F.when(F.size(m) == 0, none).otherwise(F.aggregate(
-        F.arrays_zip(F.split(text, pattern, -1).alias("before"), m.alias("match")),
-        F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda a: a["found"])))
+
+    def measured(found: Column) -> Column:
+        pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), found.alias("match"))
+        return F.transform(F.filter(pieces, lambda p: p["match"].isNotNull()), lambda p: F.struct(
+            p["match"].alias("match"), F.length(p["before"]).alias("skip"), F.length(p["match"]).alias("size"),
+            runs(p["before"]).alias("skip_words"), runs(p["match"]).alias("words")))
+
+    def ends(parts: Column) -> Column:
+        """Characters and words before each block."""
+        total = lambda part, *names: F.aggregate(part, F.lit(0), lambda n, p: n + sum(p[c] for c in names))
+        return F.aggregate(parts, F.array(F.struct(F.lit(0).alias("at"), F.lit(0).alias("word"))), lambda a, part: let(
+            F.element_at(a, -1), lambda last: F.concat(a, F.array(F.struct(
+                (last["at"] + total(part, "skip", "size")).alias("at"),
+                (last["word"] + total(part, "skip_words", "words")).alias("word"))))))
+
+    def placed(part: Column, base: Column, words: Column) -> Column:
+        def add(a: Column, p: Column) -> Column:
+            start, word = a["at"] + p["skip"], a["word"] + p["skip_words"]
+            before = F.concat_ws(" ", F.get(words, word - 2), F.get(words, word - 1))
+            one = F.struct(start.alias("start"), (start + p["size"]).alias("end"),
+                           F.when((word > 1) & (F.get(words, word - 2) != ""), F.lower(before)).otherwise("").alias("before"),
+                           p["match"].alias("value"), word.alias("word"), (word + p["words"]).alias("last"))
+            return F.struct((start + p["size"]).alias("at"), (word + p["words"]).alias("word"), F.when(
+                CHECKS[kind](p["match"]), F.concat(a["found"], F.array(one))).otherwise(a["found"]).alias("found"))
+
+        return F.aggregate(part, F.struct(base["at"], base["word"], none.alias("found")), add, lambda a: a["found"])
+
+    return let(matches, lambda m: F.when(F.size(m) == 0, none).otherwise(
+        let(blocks(measured(m)), lambda parts: let(F.split(text, f"[{SPACE}]+"), lambda words: F.flatten(F.zip_with(
+            parts, F.slice(ends(parts), F.lit(1), F.size(parts)), lambda part, base: placed(part, base, words)))))))
 
 
 def sieve(hashes: DataFrame) -> Column:
@@ -155,12 +179,15 @@ def find(docs: DataFrame, text: str = "text", key: str = "doc_id", support: int
                         *[spans(body, kind, pattern).alias(kind) for kind, pattern in PATTERNS.items()],
                         spans(body, "other", CANDIDATE).alias("candidates"))
     found = staged(found, "pii-spans")
-    base = F.concat(*PATTERNS)
-    free = F.filter("candidates", lambda c: ~F.exists(
-        base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    seeds = found.select(F.explode(base).alias("s"), F.lit(1).alias("seed"))
-    others = found.select(key, "text_hash", F.explode(free).alias("s"))
-    seen = seeds.unionByName(others.select("s", F.lit(0).alias("seed")))
+    entities = found.select(key, "text_hash", F.explode(F.concat(*PATTERNS)).alias("s"))
+    seeds = entities.select("s", F.lit(1).alias("seed"))
+    # A word that an entity was found in is no candidate.
+    taken = entities.select(F.col(key).alias("_key"), F.col("text_hash").alias("_hash"),
+                            F.explode(F.sequence("s.word", "s.last")).alias("_word"))
+    others = staged(found.select(key, "text_hash", F.explode("candidates").alias("s")).join(
+        taken, F.col(key).eqNullSafe(F.col("_key")) & (F.col("text_hash") == F.col("_hash")) & (F.col("s.word") == F.col("_word")),
+        "left_anti"), "pii-others")
+    seen = seeds.unionByName(others.select("s", F.col("s.value").rlike(SECRET).cast("int").alias("seed")))
     trusted = staged(trusted_contexts(docs, seen.selectExpr("s.before context", "s.value", "seed"), text, support,
                                       confidence, rounds), "pii-trusted")
     more = (others.join(trusted, F.col("s.before") == F.col("context")).groupBy(key, "text_hash")
@@ -180,12 +207,22 @@ def mask(docs: DataFrame, text: str = "text", key: str = "doc_id", **search) ->
              .where(F.size("_spans") > 0).dropDuplicates(["_key", "text_hash"]))
 
     def cut(a: Column, s: Column) -> Column:
-        kept = F.substr(F.col(text), a["at"] + 1, s["start"] - a["at"])
-        return F.when(s["start"] < a["at"], a).otherwise(F.struct(
-            s["end"].alias("at"), F.concat(a["out"], kept, s["tag"]).alias("out")))
-
-    masked = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-                         lambda a: F.concat(a["out"], F.substr(F.col(text), a["at"] + 1)))
+        kept = F.substr(a["text"], a["at"] + 1, s["start"] - a["from"] - a["at"])
+        return F.when(s["start"] < a["from"] + a["at"], a).otherwise(F.struct(
+            a["text"], a["from"], (s["end"] - a["from"]).alias("at"), F.concat(a["out"], kept, s["tag"]).alias("out")))
+
+    def masked_to_last(part: Column, start: Column) -> Column:
+        """The masked text from ``start`` to the end of the last span of a block, and that end."""
+        reach = F.array_max(F.transform(part, lambda s: s["end"]))
+        state = F.struct(F.substr(F.col(text), start + 1, F.greatest(reach - start, F.lit(0))).alias("text"),
+                         start.alias("from"), F.lit(0).alias("at"), F.lit("").alias("out"))
+        return F.aggregate(part, state, cut, lambda a: F.struct((a["from"] + a["at"]).alias("at"), a["out"].alias("out")))
+
+    masked = F.aggregate(
+        blocks(F.col("_spans")), F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")),
+        lambda a, part: let(masked_to_last(part, a["at"]), lambda m: F.struct(
+            m["at"].alias("at"), F.concat(a["out"], F.array(m["out"])).alias("out"))),
+        lambda a: F.concat(F.array_join(a["out"], ""), F.substr(F.col(text), a["at"] + 1)))
     joined = docs.join(staged(marks, "pii-marks"), F.col(key).eqNullSafe(F.col("_key")) & (
         F.xxhash64(F.coalesce(F.col(text), F.lit(""))) == F.col("text_hash")), "left")
     return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(masked)).select(docs.columns)
