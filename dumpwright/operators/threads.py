@@ -62,9 +62,10 @@ def reply_threads(comments: DataFrame, work: str) -> DataFrame:
     replies = rows.where(F.col("parent").isNotNull())
     loaded = rows.select(F.col("id").alias("jump"))
     found = replies.join(loaded, replies["parent"] == loaded["jump"], "left").select("id", "link_id", "jump", "complete")
-    start = found.unionByName(rows.where(F.col("parent").isNull()).select("id", "link_id", F.lit(None).alias("jump"), "complete"))
+    others = rows.where(F.col("parent").isNull()).select("id", "link_id", F.lit(None).alias("jump"), "complete")
+    start = found.unionByName(others)
     top = F.col("jump").isNull()
-    write(start.select("id", "link_id", F.coalesce("jump", "id").alias("jump"), F.when(top, 0).otherwise(1).cast("long").alias("steps"),
+    write(start.select("id", "link_id", F.coalesce("jump", "id").alias("jump"), (~top).cast("long").alias("steps"),
                        F.when(top, F.col("complete")).alias("complete"), top.cast("int").alias("done")), 0)
     number = 0
     while True:
