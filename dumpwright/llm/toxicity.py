@@ -6,7 +6,8 @@ word lists are given below. One small transducer for each rule reads a clause's
 tags and passes on a factor for every tag. The transducers are composed into
 one machine, whose factors multiply. A matched clause scores the sum of its
 words' weights times their factors, so a negated or quoted insult counts less
-and an insult with a target counts more. A logistic model over the matched
+and an insult with a target counts more. A threat scores through the target
+that follows its verb, and counts less if its verb is negated or reported. A logistic model over the matched
 clauses and the length of the text gives the probability.
 
 The model learns from a bounded sample of labelled rows; texts are scored
@@ -38,7 +39,7 @@ WORDS = {
             "dice llamó escribió",
 }
 
-#: Weight of a threat's verb before its factors, on the scale of the insults' log-odds.
+#: Weight of a target before its factors, on the scale of the insults' log-odds. It only counts as the end of a threat.
 THREAT_WEIGHT = 2.0
 
 #: Distinct words whose tags a task remembers before it starts afresh.
@@ -73,15 +74,16 @@ class Transducer:
 
 def grammar() -> Transducer:
     """The composed rules."""
-    # An insult within three words of a negation counts half.
+    # An insult within three words of a negation counts half, and so does a threat whose verb is (state 4).
     negation = Transducer({(s, t): (max(s - 1, 0), 0.5 if s and t == INSULT else 1.0)
-                           for s in range(4) for t in range(6)} | {(s, NEGATION): (3, 1.0) for s in range(4)})
+                           for s in range(4) for t in range(6)} | {(s, NEGATION): (3, 1.0) for s in range(4)}
+                          | {(s, THREAT): (4, 1.0) for s in range(1, 4)} | {(4, INSULT): (4, 0.5), (4, TARGET): (0, 0.5)})
     # After a word of reporting the clause's insults and threats are someone else's.
-    report = Transducer({(0, REPORT): (1, 1.0), (1, INSULT): (1, 0.6), (1, THREAT): (1, 0.6)})
+    report = Transducer({(0, REPORT): (1, 1.0), (1, INSULT): (1, 0.6), (1, TARGET): (1, 0.6)})
     # An insult counts more once the clause has named its target.
     insult = Transducer({(0, TARGET): (1, 1.0), (1, INSULT): (1, 1.3)})
-    # The verb of a threat counts only through the target that follows it.
-    threat = Transducer({(0, THREAT): (1, 0.0), (1, TARGET): (0, 1.0), (1, THREAT): (1, 0.0)})
+    # A target has weight only as the first one after the verb of a threat.
+    threat = Transducer({(0, TARGET): (0, 0.0), (0, THREAT): (1, 1.0), (1, TARGET): (0, 1.0)})
     return insult.compose(threat).compose(negation).compose(report)
 
 
@@ -101,7 +103,7 @@ class Grader:
 
     def __init__(self, insults: dict[str, float]):
         self.machine = grammar()
-        self.tags = {w: (tag, 0.0) for tag, words in WORDS.items() for w in words.split()}
+        self.tags = {w: (tag, THREAT_WEIGHT if tag == TARGET else 0.0) for tag, words in WORDS.items() for w in words.split()}
         self.tags |= {w: (INSULT, weight) for w, weight in insults.items()}
         self.known: dict[str, int] = {}
 
@@ -113,18 +115,15 @@ class Grader:
 
     def clause_scores(self, words: list[str]) -> list[float]:
         """Scores of the matched clauses of a text."""
-        out, state, total, waiting = [], 0, 0.0, False
+        out, state, total = [], 0, 0.0
         for word in words:
             tag, weight = self.tags.get(letters_of(word), (OTHER, 0.0))
             state, factor = self.machine.step(state, tag)
             total += weight * factor
-            if waiting and tag == TARGET:
-                total += THREAT_WEIGHT * factor
-            waiting = tag == THREAT or waiting and tag != TARGET
             if word[-1] in ".,;:!?":
                 if total:
                     out.append(total)
-                state, total, waiting = 0, 0.0, False
+                state, total = 0, 0.0
         return [*out, total] if total else out
 
     def features(self, texts: list[str | None]) -> np.ndarray:
