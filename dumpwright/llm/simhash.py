@@ -4,19 +4,26 @@ A text's fingerprint has 64 bits: a bit is set if more than half of the hashes
 of its three-word shingles have it set. Two texts are linked if their
 fingerprints differ in at most two bits.
 
-Fingerprints are cut into four segments. Every fingerprint enters an index
-under all codes in which one segment is replaced by a value of its Hamming ball
-of radius one. Two fingerprints that differ in at most two bits share such a
-code, wherever the bits lie: each side covers one of them. At most 65
-fingerprints share a code, so matches need no cap. All are compared in full
-with the smallest of them, and links become groups as connected components.
-Exact copies share one fingerprint and enter the index once.
+Fingerprints are cut into segments. Two fingerprints that differ in at most
+two bits agree outside some two segments, so there is a table for every choice
+of two segments, keyed by the others. A fingerprint that is alone under all its
+keys has no match and is done; at any size most are.
+
+The rest enumerate the Hamming ball of radius one within each segment. Two
+fingerprints that differ in at most two bits share a code made in this way,
+wherever the bits lie: each side covers one of them. At most 65 fingerprints
+share a code, so matches need no cap, and a large group of near copies is never
+compared pair by pair. All are compared in full with the smallest of them, and
+links become groups as connected components. Exact copies share one fingerprint
+and enter the tables once.
 
 Null and empty texts have fingerprint zero, which is linked like any other.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
@@ -27,7 +34,7 @@ from dumpwright.llm.common import staged, with_text_columns
 from dumpwright.llm.graph import components
 
 SHINGLE, SEED, MAX_BITS = 3, 42, 2
-SEGMENTS, SEGMENT_BITS = 4, 16
+SEGMENTS = [range(b, min(b + 11, 64)) for b in range(0, 64, 11)]  # the bits of each segment
 
 
 def fingerprints_of(texts: list[str | None]) -> np.ndarray:
@@ -59,16 +66,28 @@ def fingerprints(docs: DataFrame, column: str = "text", keep: list[str] | None =
     return with_text_columns(docs, FINGERPRINT, lambda: lambda texts: [fingerprints_of(texts)], column, keep)
 
 
-def ball_codes(fingerprint: str) -> str:
-    """SQL array of the codes under which a fingerprint is indexed: each segment's ball, the other segments kept."""
-    segment = f"transform(sequence(0, {SEGMENT_BITS - 1}), b -> shiftleft(1L, s * {SEGMENT_BITS} + b))"
-    flips = f"flatten(transform(sequence(0, {SEGMENTS - 1}), s -> {segment}))"
-    return f"transform(array_insert({flips}, 1, 0L), flip -> {fingerprint} ^ flip)"
+def signed(bits: int) -> int:
+    return bits - 2**64 if bits >> 63 else bits
+
+
+def candidates(distinct: DataFrame) -> DataFrame:
+    """The fingerprints that agree with another one outside some ``MAX_BITS`` segments."""
+    masks = [signed(2**64 - 1 - sum(1 << b for s in left_out for b in s))
+             for left_out in combinations(SEGMENTS, MAX_BITS)]
+    f = F.col("fingerprint")
+    # Keys of all tables lie in one column; a clash of two hashes only adds a candidate.
+    keys = F.array(*[F.xxhash64(F.lit(i), f.bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)])
+    tables = distinct.select("fingerprint", F.explode(keys).alias("key"))
+    shared = staged(tables.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "simhash-keys")
+    return tables.join(shared, "key", "left_semi").select("fingerprint").distinct()
 
 
 def links(distinct: DataFrame) -> DataFrame:
     """Links between distinct fingerprints: each match with the smallest fingerprint under its code."""
-    index = distinct.selectExpr("fingerprint", f"explode({ball_codes('fingerprint')}) as code")
+    near = staged(candidates(distinct), "simhash-candidates")
+    flips = F.array(*[F.lit(signed(flip)) for flip in [0, *[1 << b for segment in SEGMENTS for b in segment]]])
+    codes = F.transform(flips, lambda flip: F.col("fingerprint").bitwiseXOR(flip))
+    index = near.select("fingerprint", F.explode(codes).alias("code"))
     shared = index.groupBy("code").agg(F.min("fingerprint").alias("least"), F.count("*").alias("n"))
     shared = staged(shared.where("n > 1").select("code", "least"), "simhash-codes")
     return (index.join(shared, "code").where("fingerprint != least")

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from dumpwright.llm import bpe, language_id, mixing, pii, quality_model, quality_rules, simhash, toxicity
 
@@ -68,6 +69,20 @@ def test_fingerprints_and_groups_equal_brute_force(spark, docs):
         i + 5: g + 5 for i, g in enumerate(group)}
 
 
+def test_only_fingerprints_that_share_a_segment_table_entry_are_indexed(spark):
+    centre = draw.getrandbits(63)
+    near = [centre ^ 1 << a ^ 1 << b for a in range(0, 63, 3) for b in range(a)]  # a large group of near copies
+    alone = [draw.getrandbits(63) for _ in range(3000)]
+    pairs = [(v, v ^ 1 << draw.randrange(63) ^ 1 << draw.randrange(63)) for v in alone[:200]]
+    rows = spark.createDataFrame([(v,) for v in {*near, *alone, *(b for _, b in pairs)}], "fingerprint long")
+    found = {r.fingerprint for r in simhash.candidates(rows).collect()}
+    assert found >= {*near, *(v for pair in pairs if pair[0] != pair[1] for v in pair)}
+    assert len(found) < len(set(near)) + 500
+    keyed = rows.withColumnRenamed("fingerprint", "doc_id").withColumn("fingerprint", F.col("doc_id"))
+    groups = {r.doc_id: r.component_id for r in simhash.group(keyed).collect()}
+    assert len({groups[v] for v in near}) == 1 and all(groups[a] == groups[b] for a, b in pairs)
+
+
 def test_one_row_of_each_group_stays(docs):
     ids = [r.doc_id for r in simhash.drop_near_duplicates(docs).collect()]
     assert len(ids) == len(set(ids)) and {0, 3, 7} <= set(ids) and not {1, 2, 8} & set(ids)
@@ -217,7 +232,17 @@ def test_negated_and_reported_insults_weigh_less():
     grader = toxicity.Grader({"zorg": 4.0})
     score = lambda text: sum(grader.clause_scores(text.split()))
     assert score("you zorg.") > score("a zorg.") > score("he said zorg.") > score("not a zorg.") > 0
-    assert score("i will kill you.") > 0 == score("i will kill time.")
+
+
+def test_negated_and_reported_threats_weigh_less():
+    """The threats are made up for the test."""
+    grader = toxicity.Grader({"zorg": 4.0})
+    score = lambda text: sum(grader.clause_scores(text.split()))
+    plain = score("i will kill you.")
+    assert plain > score("he said i will kill you.") > score("he said i will not kill you.") > 0
+    assert plain > score("i will not kill you.") == score("i will never hurt any of you.") > 0
+    assert score("i will kill time.") == score("you and you.") == score("you kill time.") == 0
+    assert score("i will not wait, i will kill you.") == plain == score("i will kill you and your time.")
 
 
 def test_language_of_unseen_rows(spark, docs):
