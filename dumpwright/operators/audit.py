@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,10 +119,14 @@ def table_stats_estimate(spark: SparkSession, tables: list[tuple[str, DataFrame]
     )
 
 
+def broken_date(before: str = "1990-01-01 00:00:00") -> Column:
+    """Whether a row's creation time lies before ``before`` (UTC), such as the epoch-0 fallback."""
+    return F.col("created_utc") < F.to_timestamp(F.lit(before + "Z"), "yyyy-MM-dd HH:mm:ssX")
+
+
 def find_broken_dates(submissions: DataFrame, before: str = "1990-01-01 00:00:00") -> DataFrame:
-    """Stored rows whose creation time lies before ``before`` (UTC), such as the epoch-0 fallback."""
-    cutoff = F.to_timestamp(F.lit(before + "Z"), "yyyy-MM-dd HH:mm:ssX")
-    return submissions.where(F.col("created_utc") < cutoff)
+    """Stored rows whose creation time lies before ``before`` (UTC)."""
+    return submissions.where(broken_date(before))
 
 
 def export_epoch(table: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:

@@ -21,6 +21,7 @@ from dumpwright.functions.epoch import epoch_seconds_unsigned, epoch_timestamp
 from dumpwright.functions.records import field_sql, string_field
 from dumpwright.functions.text import strip_leading_nuls as _strip
 from dumpwright.operators import audit, diagnostics, progress
+from dumpwright.operators.communities import monthly_activity, shared_authors
 from dumpwright.operators.dedupe import first_per_key
 from dumpwright.operators.filter import build_allowlist as _build_allowlist
 from dumpwright.operators.filter import filter_subreddits as _filter_subreddits
@@ -457,6 +458,30 @@ def thread_coverage(spark: SparkSession, d: str) -> DataFrame:
                          comments.alias("comments"), (F.col("num_comments") - comments).alias("gap"))
 
 
+def subreddit_activity(spark: SparkSession, d: str) -> DataFrame:
+    """Loaded submissions and comments, active authors and newcomers of each community and month.
+
+    Records with a broken creation time belong to no month and are left out.
+    """
+    loaded = {"comment": load_comment_lines(spark, d), "submission": load_submission_lines(spark, d)}
+    parts = [rows.where(~audit.broken_date()).select(
+        F.lit(kind).alias("kind"), "subreddit", "author", "created_utc") for kind, rows in loaded.items()]
+    return monthly_activity(parts[0].unionByName(parts[1]))
+
+
+def valid_authors(spark: SparkSession, d: str, kind: str) -> DataFrame:
+    """``subreddit, author`` of every valid record, listed or not."""
+    return _valid(spark, d, kind).select(*[string_field("rec", c).alias(c) for c in ("subreddit", "author")])
+
+
+def subreddit_overlap(spark: SparkSession, d: str) -> DataFrame:
+    """How many authors each two communities share, to see which others belong on the allow-list."""
+    work = run_folder(spark, "subreddit_overlap")
+    for kind in KINDS:  # written once: the pairs and the sizes both read it
+        valid_authors(spark, d, kind).distinct().write.parquet(f"{work}/kind={kind}")
+    return shared_authors(spark.read.parquet(work), _allowlist(spark, d))
+
+
 def comment_threads(spark: SparkSession, d: str) -> DataFrame:
     """Where the reply thread of each loaded comment starts, how deep the comment lies and whether any is missing above."""
     return reply_threads(load_comment_lines(spark, d), run_folder(spark, "comment_threads"))
