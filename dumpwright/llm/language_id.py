@@ -3,9 +3,8 @@
 Every language has a tree of byte contexts of up to three bytes. A byte that a
 context has seen costs its share there; any other byte costs the context's
 escape and is then coded by the next shorter context, down to a uniform code.
-The statistics are frozen after training, so the cost of every byte in every
-context is worked out once, and a text's exact code length under a language is
-a sum of table entries. The shortest code names the language.
+The statistics are frozen after training, so a text's exact code length under a
+language is a sum of fixed costs, one for each byte after the three before it. The shortest code names the language.
 
 Texts are read in lower case, as if three spaces stood before them, and with
 every ASCII character other than letters as a space: digits and signs belong to
@@ -21,8 +20,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,36 +41,76 @@ def joined_bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])
 
 
+def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value stands in the sorted keys, and whether it does."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
 @dataclass
-class ContextTrees:
-    """Costs in bits by context, byte and language.
+class ContextTree:
+    """One language's costs in bits, by context length: of each byte seen in a context, and of each context's escape.
 
-    ``symbol`` numbers the bytes seen in training; 0 stands for all others.
-    ``node`` gives the longest known context of each three symbols.
+    A byte and its context are one number, the context's bytes first. Only what was seen takes room.
     """
 
+    seen: list[tuple[np.ndarray, np.ndarray]]
+    escape: list[tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def build(cls, grams: np.ndarray, n: np.ndarray) -> ContextTree:
+        """The tree of runs of ``ORDER + 1`` bytes that were seen ``n`` times."""
+        seen, escape = [], []
+        for order in range(ORDER + 1):
+            run, at = np.unique(grams & np.uint32(256 ** (order + 1) - 1), return_inverse=True)
+            times = np.bincount(at, n)
+            context, of = np.unique(run >> np.uint32(8), return_inverse=True)
+            kinds = np.bincount(of)
+            total = np.bincount(of, times) + kinds
+            seen.append((run, -np.log2(times / total[of]).astype(np.float32)))
+            escape.append((context, -np.log2(kinds / total).astype(np.float32)))
+        return cls(seen, escape)
+
+    def cost(self, grams: np.ndarray) -> np.ndarray:
+        """Bits that the last byte of each run takes after the others."""
+        out, left = np.zeros(len(grams), np.float32), np.arange(len(grams))
+        for order in range(ORDER, -1, -1):
+            run = grams[left] & np.uint32(256 ** (order + 1) - 1)
+            at, found = look_up(self.seen[order][0], run)
+            out[left[found]] += self.seen[order][1][at[found]]
+            left, run = left[~found], run[~found]
+            at, found = look_up(self.escape[order][0], run >> np.uint32(8))
+            out[left[found]] += self.escape[order][1][at[found]]
+        out[left] += 8  # the uniform code of a byte
+        return out
+
+
+@dataclass
+class ContextTrees:
+    """The context tree of every language."""
+
     languages: list[str]
-    symbol: np.ndarray
-    node: np.ndarray
-    cost: np.ndarray  # (context * symbols + symbol, language)
+    trees: list[ContextTree]
 
     def code_lengths(self, texts: list[str]) -> np.ndarray:
         """Bits that each text takes under each language."""
         data, starts = joined_bytes(texts)
-        count = len(self.symbol_range)
-        s = self.symbol[data].astype(np.int64)
-        nodes = self.node[(s[:-3] * count + s[1:-2]) * count + s[2:-1]].astype(np.int64)
-        bits = np.zeros((len(s) + 1, len(self.languages)), np.float32)
-        bits[ORDER:-1] = self.cost[nodes * count + s[ORDER:]]
+        # Each distinct run is priced once for a language, however often it occurs.
+        at, grams = pd.factorize(runs_of(data))
         # The spaces before a text cost nothing; an empty text ends where it starts.
         edges = np.stack([starts[:-1] + ORDER, starts[1:]], 1).ravel()
-        sums = np.add.reduceat(bits, edges, axis=0, dtype=np.float64)[::2]
+        sums, bits = np.zeros((len(texts), len(self.languages))), np.zeros(len(data) + 1)
+        for i, tree in enumerate(self.trees):
+            bits[ORDER:-1] = tree.cost(grams)[at]
+            sums[:, i] = np.add.reduceat(bits, edges)[::2]
         sums[starts[1:] - starts[:-1] == ORDER] = 0
         return sums
 
-    @property
-    def symbol_range(self) -> range:
-        return range(int(self.symbol.max()) + 1)
+
+def runs_of(data: np.ndarray) -> np.ndarray:
+    """All runs of ``ORDER + 1`` bytes, each as one number."""
+    d = data.astype(np.uint32)
+    return (d[:-3] << 24) + (d[1:-2] << 16) + (d[2:-1] << 8) + d[3:]
 
 
 def count_grams(sample: DataFrame, text: str, lang: str) -> DataFrame:
@@ -82,8 +122,7 @@ def count_grams(sample: DataFrame, text: str, lang: str) -> DataFrame:
             for low, high in slices(list(texts)):
                 for name in sorted(set(langs[low:high])):
                     data, starts = joined_bytes(list(texts[low:high][langs[low:high] == name]))
-                    d = data.astype(np.int64)
-                    grams = (d[:-3] << 24) + (d[1:-2] << 16) + (d[2:-1] << 8) + d[3:]
+                    grams = runs_of(data).astype(np.int64)
                     inside = np.ones(len(grams), bool)
                     for back in range(1, ORDER + 1):  # runs that reach into the next text
                         inside[starts[1:-1] - back] = False
@@ -95,55 +134,30 @@ def count_grams(sample: DataFrame, text: str, lang: str) -> DataFrame:
     return grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def build_trees(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray,
-                contexts: int) -> ContextTrees:
-    """Context trees from counts of four-byte runs; only the ``contexts`` most frequent longest contexts stay."""
-    parts = np.stack([gram >> shift & 255 for shift in (24, 16, 8, 0)])
-    present = np.unique(parts)
-    symbol = np.zeros(256, np.int32)
-    symbol[present] = np.arange(1, len(present) + 1)
-    count, width = len(present) + 1, len(languages)
-    parts = symbol[parts].astype(np.int64)
-    cost = np.full((1, count, width), 8.0, np.float32)  # the uniform code of a byte
-    blocks, node, base = [], np.zeros(1, np.int64), 0
-    for order in range(ORDER + 1):
-        code = np.zeros(len(gram), np.int64)
-        for i in range(ORDER - order, ORDER):
-            code = code * count + parts[i]
-        known, at = np.unique(code, return_inverse=True)
-        if order == ORDER and len(known) > contexts:
-            weight = np.bincount(at, n)
-            known = np.sort(known[np.argsort(-weight, kind="stable")[:contexts]])
-        at = np.minimum(np.searchsorted(known, code), len(known) - 1)
-        own = known[at] == code
-        seen = np.zeros((len(known), count, width), np.float32)
-        np.add.at(seen, (at[own], parts[ORDER][own], lang[own]), n[own])
-        total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-        shorter = node[known % count ** max(order - 1, 0)]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            escape = np.where(total > 0, -np.log2(kinds / (total + kinds)), 0)
-            lower = cost if order == 0 else np.concatenate(blocks)[shorter]
-            block = np.where(seen > 0, -np.log2(seen / (total + kinds)), lower + escape).astype(np.float32)
-        blocks.append(block)
-        node = np.tile(node, count if order else 1) if order > 1 else np.zeros(count ** order, np.int64)
-        node[known] = base + np.arange(len(known))
-        base += len(known)
-    return ContextTrees(languages, symbol, node.astype(np.int32), np.concatenate(blocks).reshape(-1, width))
+def build_trees(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> ContextTrees:
+    """Context trees from counts of runs; ``lang`` holds places in ``languages``."""
+    parts = [lang == i for i in range(len(languages))]
+    return ContextTrees(languages, [ContextTree.build(gram[p].astype(np.uint32), n[p]) for p in parts])
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-          texts_per_language: int = 1000, contexts: int = 20_000) -> ContextTrees | None:
-    """Learn context trees from about ``texts_per_language`` whole texts of each language, chosen by key hash."""
+          texts_per_language: int = 1000, runs_per_language: int = 30_000) -> ContextTrees | None:
+    """Learn context trees from about ``texts_per_language`` whole texts of each language, chosen by key hash.
+
+    A tree is built from the ``runs_per_language`` most frequent runs of four
+    bytes in its language's sample. So it takes at most about 1.5 MB, and other
+    languages take nothing from it.
+    """
     rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     sample = sample_per_class(rows.select(key, lang, text), lang, key, texts_per_language, "language")
-    # A run seen once tells little and would make most of the table.
-    grams = count_grams(sample, text, lang).where("n > 1").toPandas().sort_values(["lang", "gram"])
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+    grams = count_grams(sample, text, lang).withColumn("place", F.row_number().over(order)).where(
+        F.col("place") <= runs_per_language).select("lang", "gram", "n").toPandas()
     if grams.empty:
         return None
     languages = sorted(grams["lang"].unique())
     number = {name: i for i, name in enumerate(languages)}
-    return build_trees(languages, grams["lang"].map(number).to_numpy(), grams["gram"].to_numpy(),
-                       grams["n"].to_numpy(), contexts)
+    return build_trees(languages, grams["lang"].map(number).to_numpy(), grams["gram"].to_numpy(), grams["n"].to_numpy())
 
 
 PREDICTION = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])

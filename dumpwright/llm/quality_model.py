@@ -222,7 +222,12 @@ class QualityModel:
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text", key: str = "doc_id",
           texts_per_class: int = 3000, vocabulary_size: int = 20_000) -> QualityModel:
-    """Learn from about ``texts_per_class`` labelled texts of each class, chosen by key hash."""
+    """Learn from about ``texts_per_class`` labelled texts of each class, chosen by key hash.
+
+    Only the ``vocabulary_size`` most frequent terms that the sample holds five
+    times or more have vectors. Below 50 texts none are set aside to calibrate
+    the temperature, which then stays 1.
+    """
     known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("y"))
     sizes = {r.y: r["count"] for r in known.groupBy("y").count().collect()}
     prior = sizes.get(1, 0) / sum(sizes.values()) if sizes else 0.5

@@ -262,7 +262,7 @@ def test_code_lengths_equal_coding_byte_by_byte():
     data = [b"   " + t.encode() for t in texts]
     grams = Counter(d[i:i + 4] for d in data for i in range(len(d) - 3))
     gram = np.array([int.from_bytes(g, "big") for g in grams])
-    trees = language_id.build_trees(["x"], np.zeros(len(gram), int), gram, np.array(list(grams.values())), 100)
+    trees = language_id.build_trees(["x"], np.zeros(len(gram), int), gram, np.array(list(grams.values())))
 
     def cost(context, byte):
         seen = Counter()
@@ -281,6 +281,18 @@ def test_code_lengths_equal_coding_byte_by_byte():
                                                                  rel=1e-5)
 
 
+def test_a_hundred_languages_stay_small():
+    """Runs are drawn at random, which takes more room than those of a language."""
+    import pickle
+
+    draw, size = np.random.default_rng(1), 30_000
+    lang = np.repeat(np.arange(100), size)
+    gram = draw.integers(97, 123, (len(lang), 4)) @ 256 ** np.arange(4)
+    trees = language_id.build_trees([f"l{i:02}" for i in range(100)], lang, gram, draw.integers(1, 99, len(lang)))
+    assert len(pickle.dumps(trees)) < 200e6
+    assert trees.code_lengths(["some text", ""]).shape == (2, 100)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
