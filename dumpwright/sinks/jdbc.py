@@ -38,6 +38,7 @@ class Dialect:
     types: dict[str, str]
     key_type: str
     stage_cast: str  # how a staged text column is read in the merge, {c} is the column
+    key_chars: int | None = None  # longest key that the database can hold
 
     def column_type(self, dt: T.DataType) -> str:
         return self.types[dt.simpleString()]
@@ -57,6 +58,7 @@ DERBY = Dialect(
     {"string": "CLOB", "timestamp": "TIMESTAMP", "boolean": "BOOLEAN", "int": "INTEGER", "bigint": "BIGINT"},
     f"VARCHAR({_KEY_CHARS})",
     "CAST({c} AS VARCHAR(" + str(_KEY_CHARS) + "))",
+    _KEY_CHARS,
 )
 
 
@@ -122,6 +124,13 @@ def has_nul_text(df: DataFrame) -> F.Column:
                       else F.col(strings[0]).contains("\u0000"), F.lit(False))
 
 
+def unstorable(df: DataFrame, key: str, dialect: Dialect) -> F.Column:
+    """Whether a row cannot be stored unchanged: its text holds a NUL character, or its key is too long."""
+    if dialect.key_chars is None:
+        return has_nul_text(df)
+    return has_nul_text(df) | F.coalesce(F.length(key) > dialect.key_chars, F.lit(False))
+
+
 @dataclass
 class JdbcLoadResult:
     merged: int
@@ -143,7 +152,7 @@ def load_jdbc(
     """Insert ``rows`` (one per id, declared layout) into ``table``, skipping ids it holds.
 
     Returns the number of rows the merge inserted, the rows quarantined for
-    NUL characters, and the drift of an existing target.
+    NUL characters or too long an id, and the drift of an existing target.
     """
     properties = dict(properties or {})
     dialect = dialect_for(url)
@@ -157,9 +166,10 @@ def load_jdbc(
                 log.warning("schema drift in %s: column %s %s (expected %s, actual %s)", *r)
         else:
             _execute(conn, create_table_sql(spec, table, dialect))
-        flagged = rows.select(*spec.schema.fieldNames()).withColumn("_nul", has_nul_text(rows.select(*spec.schema.fieldNames())))
-        clean = flagged.where(~F.col("_nul")).drop("_nul")
-        quarantined = flagged.where(F.col("_nul")).drop("_nul")
+        declared = rows.select(*spec.schema.fieldNames())
+        flagged = declared.withColumn("_bad", unstorable(declared, spec.key, dialect))
+        clean = flagged.where(~F.col("_bad")).drop("_bad")
+        quarantined = flagged.where("_bad").drop("_bad")
         stage = f"{table}_stage_{uuid.uuid4().hex[:10]}"
         writer = clean.write.option("batchsize", batch_size)
         if num_partitions:

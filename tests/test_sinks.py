@@ -1,7 +1,7 @@
 """Table sinks: Parquet snapshots, per-archive replace writes, and the JDBC statements."""
 
 from dumpwright import schemas as S
-from dumpwright.sinks.jdbc import DERBY, POSTGRES, create_table_sql, merge_sql
+from dumpwright.sinks.jdbc import DERBY, POSTGRES, create_table_sql, merge_sql, unstorable
 from dumpwright.sinks.parquet import ParquetTable, write_partitioned_replace
 from tests.compare import rows_of
 
@@ -39,6 +39,12 @@ def test_jdbc_statements():
     assert "t.id = CAST(s.id AS VARCHAR(1024))" in derby
 
 
+def test_rows_that_a_database_would_alter_are_set_aside(spark):
+    rows = spark.createDataFrame([("a" * 1024, "x"), ("b" * 1025, "x"), ("c", "\0"), ("d", None)], "id string, body string")
+    kept = lambda dialect: {r.id[0] for r in rows.where(~unstorable(rows, "id", dialect)).collect()}
+    assert kept(DERBY) == {"a", "d"} and kept(POSTGRES) == {"a", "b", "d"}
+
+
 def test_run_folders_live_under_the_checkpoint_folder(spark):
     from dumpwright.session import checkpoint_root, run_folder
 
