@@ -227,3 +227,26 @@ def test_forged_end_marks_and_lone_surrogates_after_escaped_backslashes_are_malf
     rows = spark.createDataFrame([("p", i, x) for i, x in enumerate(lines)], "path string, line_no long, line string")
     found = {r.line_no for r in parse_objects(rows).where("rec is not null").select("line_no").collect()}
     assert found == {0}
+
+
+@pytest.mark.parametrize("kind", ["comment", "submission"])
+def test_plain_records_need_no_check_of_each_field(spark, sf001, kind):
+    from dumpwright import schemas as S
+    from dumpwright.operators.parse import _parse_variants, findings_sql, plain_record_sql
+
+    schema = S.RECORD_SCHEMAS[kind]
+    rows = _parse_variants(read_lines(spark, sf001, kind)).withColumn(
+        "rec", F.expr("try_cast(obj AS MAP<STRING, VARIANT>)")).select(
+        F.expr(plain_record_sql(schema)).alias("plain"), (F.size(F.expr(findings_sql(schema, False))) == 0).alias("valid"))
+    counts = {(r.plain or False, r.valid): r["count"] for r in rows.groupBy("plain", "valid").count().collect()}
+    assert (True, False) not in counts and counts[True, True] > 20 * counts.get((False, True), 0)
+
+
+def test_projection_looks_up_each_loose_field_once(spark, sf001):
+    from dumpwright.operators.parse import valid_records
+    from dumpwright.operators.project import project
+
+    rows = project(valid_records(parse_records(read_lines(spark, sf001, "comment"), "comment")), "comment")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    top = plan[:plan.index("Generate")]
+    assert top.count("$.retrieved_on") == top.count("$.created_utc") == top.count("$.parent_id") == 1
