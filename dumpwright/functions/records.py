@@ -31,9 +31,8 @@ def int_field_sql(rec: str, name: str, sql_type: str) -> str:
     return f"CASE WHEN {variant_type_sql(v)} = 'BIGINT' THEN try_cast(try_variant_get({v}, '$', 'bigint') AS {sql_type}) END"
 
 
-def parent_id_sql(rec: str, name: str = "parent_id") -> str:
-    """Parent reference as text: a string as is, integer n as 'unknown-n', null or absent as ''."""
-    v = field_sql(rec, name)
+def parent_id_sql(v: str) -> str:
+    """A parent reference as text: a string as is, integer n as 'unknown-n', null or absent as ''."""
     t = variant_type_sql(v)
     return (f"CASE WHEN {t} = 'STRING' THEN cast({v} AS STRING) "
             f"WHEN {t} = 'BIGINT' THEN concat('unknown-', cast(try_variant_get({v}, '$', 'bigint') AS STRING)) "
@@ -57,4 +56,4 @@ def int_field(rec: str, name: str, sql_type: str) -> Column:
 
 
 def parent_id_text(rec: str, name: str = "parent_id") -> Column:
-    return F.expr(parent_id_sql(rec, name))
+    return F.expr(parent_id_sql(field_sql(rec, name)))

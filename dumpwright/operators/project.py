@@ -1,7 +1,8 @@
 """Projection of valid raw records onto the stored table layouts.
 
-Each layout is a list of SQL expressions over the parsed record ``rec``, so a
-projection is a single ``selectExpr``.
+Each layout is a list of SQL expressions over the parsed record ``obj``, so a
+projection is one ``selectExpr``.  Validation has settled the types of the
+fields: a value is read as what it is, and JSON null or an absent key is NULL.
 """
 
 from __future__ import annotations
@@ -9,17 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dumpwright.functions.epoch import epoch_timestamp_sql
-from dumpwright.functions.records import bool_field_sql, field_sql, int_field_sql, parent_id_sql, string_field_sql
+from dumpwright.functions.records import parent_id_sql
 
-REC = "rec"
+
+def _value(name: str, sql_type: str) -> str:
+    return f"try_variant_get(obj, '$.{name}', '{sql_type}')"
 
 
 def _ts(name: str) -> str:
-    return f"{epoch_timestamp_sql(field_sql(REC, name))} AS {name}"
+    return f"{epoch_timestamp_sql(f'_{name}')} AS {name}"
 
 
 def _s(name: str) -> str:
-    return f"{string_field_sql(REC, name)} AS {name}"
+    return f"{_value(name, 'string')} AS {name}"
 
 
 def submission_columns() -> list[str]:
@@ -30,11 +33,11 @@ def submission_columns() -> list[str]:
     """
     return [
         _s("author"), _ts("created_utc"),
-        f"coalesce({string_field_sql(REC, 'domain')}, '') AS domain",
-        _ts("edited"), _s("id"), f"{bool_field_sql(REC, 'is_self')} AS is_self",
-        f"{int_field_sql(REC, 'num_comments', 'INT')} AS num_comments", _s("permalink"),
-        _ts("retrieved_on"), f"{int_field_sql(REC, 'score', 'BIGINT')} AS score", _s("selftext"),
-        f"coalesce({bool_field_sql(REC, 'stickied')}, false) AS stickied", _s("subreddit"),
+        f"coalesce({_value('domain', 'string')}, '') AS domain",
+        _ts("edited"), _s("id"), f"{_value('is_self', 'boolean')} AS is_self",
+        f"{_value('num_comments', 'int')} AS num_comments", _s("permalink"),
+        _ts("retrieved_on"), f"{_value('score', 'bigint')} AS score", _s("selftext"),
+        f"coalesce({_value('stickied', 'boolean')}, false) AS stickied", _s("subreddit"),
         "CAST(NULL AS STRING) AS subreddit_id", _s("title"), _s("url"),
     ]
 
@@ -47,9 +50,9 @@ def comment_columns() -> list[str]:
     """
     return [
         _s("author"), _s("body"), _ts("created_utc"), _ts("edited"), _s("id"), _s("link_id"),
-        f"{parent_id_sql(REC)} AS parent_id",
-        f"coalesce({string_field_sql(REC, 'permalink')}, '') AS permalink",
-        _ts("retrieved_on"), f"{int_field_sql(REC, 'score', 'INT')} AS score", _s("subreddit"),
+        f"{parent_id_sql('_parent_id')} AS parent_id",
+        f"coalesce({_value('permalink', 'string')}, '') AS permalink",
+        _ts("retrieved_on"), f"{_value('score', 'int')} AS score", _s("subreddit"),
     ]
 
 
@@ -65,8 +68,10 @@ _COLUMNS = {
 
 
 def project(records: DataFrame, layout: str, keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
-    """Map records (with a ``rec`` column) to a stored layout, keeping the ``keep`` columns first."""
-    return records.selectExpr(*keep, *_COLUMNS[layout]())
+    """Map records (with an ``obj`` column) to a stored layout, keeping the ``keep`` columns first."""
+    # Typed in several steps, so looked up once before.
+    loose = [f"{_value(c, 'variant')} AS _{c}" for c in ("created_utc", "edited", "retrieved_on", "parent_id")]
+    return records.selectExpr(*keep, "obj", *loose).selectExpr(*keep, *_COLUMNS[layout]())
 
 
 def project_submissions(records: DataFrame) -> DataFrame:
@@ -85,6 +90,6 @@ def fill_defaults(records: DataFrame) -> DataFrame:
     """``path, line_no, domain, stickied`` with the defaults of absent or null values."""
     return records.selectExpr(
         "path", "line_no",
-        f"coalesce({string_field_sql(REC, 'domain')}, '') AS domain",
-        f"coalesce({bool_field_sql(REC, 'stickied')}, false) AS stickied",
+        f"coalesce({_value('domain', 'string')}, '') AS domain",
+        f"coalesce({_value('stickied', 'boolean')}, false) AS stickied",
     )
