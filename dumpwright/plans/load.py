@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dumpwright import schemas as S
+from dumpwright.functions.text import strip_leading_nuls
 from dumpwright.operators.audit import drift_rows
 from dumpwright.operators.diagnostics import diagnose_rejects, reconcile_counts
 from dumpwright.operators.filter import keep_listed
@@ -310,15 +311,17 @@ def load_added_names(lines: dict[str, DataFrame], added: DataFrame, targets: Tar
     ``lines`` holds the lines of each record kind, ``added`` the new names
     (``name_lc``).  The allow-list is the table ``allowlist`` of ``targets``.
     It gets the names last, so that a run that stopped can be repeated; ids
-    already stored stay as they are, and the ledger is not touched.  Returns
-    the rows inserted: ``kind, id, path, line_no, subreddit``.
+    already stored stay as they are, and the ledger is not touched.  Only lines
+    that name an added community are validated.  Returns the rows inserted:
+    ``kind, id, path, line_no, subreddit``.
     """
     listed = ParquetTable(targets.spark, f"{targets.root}/allowlist", ALLOWLIST_SCHEMA)
     added.join(listed.read(), "name_lc", "left_anti").write.mode("overwrite").parquet(f"{work}/added")
     names = targets.spark.read.parquet(f"{work}/added")
     parts = []
     for kind, rows in lines.items():
-        staged = stage_outcomes(rows, kind, names, f"{work}/outcomes_{kind}")
+        named = rows.withColumn("_named", F.get_json_object(strip_leading_nuls("line"), "$.subreddit"))
+        staged = stage_outcomes(keep_listed(named, names, "_named").drop("_named"), kind, names, f"{work}/outcomes_{kind}")
         inserted = load_staged(staged, kind, targets, work).inserted
         parts.append(inserted.select(F.lit(kind).alias("kind"), "id", "path", "line_no", "subreddit"))
     listed.append(names)

@@ -1,5 +1,6 @@
 """Projections and keyed loads checked against plain-Python expectations."""
 
+import json
 import pytest
 from pyspark.sql import functions as F
 
@@ -304,3 +305,17 @@ def test_added_names_load_what_the_longer_list_would_have_loaded(spark, sf001, v
 
 def test_names_already_listed_add_nothing(spark, sf0001):
     assert jobs.extend_allowlist(spark, sf0001, tuple(_names(spark, sf0001))).count() == 0
+
+
+def test_added_names_validate_only_the_lines_that_name_them(spark, scratch):
+    from dumpwright.plans.load import Targets, load_added_names
+
+    record = {"author": "a", "body": "b", "created_utc": 1, "edited": False, "gilded": 0, "id": "c", "link_id": "t3_s",
+              "retrieved_on": 2, "score": 1, "subreddit_id": "t5_1"}  # made up for the test
+    texts = [json.dumps({**record, "id": f"c{i}", "subreddit": s}) for i, s in enumerate(["Tides", "other", "TIDES ", "tides"])]
+    texts = [texts[0].replace("Tides", "\\u0054ides"), *texts[1:3], "\0 " + texts[3], texts[3] + "x", "{bad"]
+    lines = spark.createDataFrame([("p", i, t) for i, t in enumerate(texts)], "path string, line_no long, line string")
+    names = spark.createDataFrame([("tides",)], "name_lc string")
+    rows = load_added_names({"comment": lines}, names, Targets(spark, scratch), f"{scratch}/w").collect()
+    assert sorted((r.id, r.line_no, r.subreddit) for r in rows) == [("c0", 0, "Tides"), ("c3", 3, "tides")]
+    assert {r.line_no for r in spark.read.parquet(f"{scratch}/w/outcomes_comment").collect()} <= {0, 3, 4}
