@@ -1,6 +1,7 @@
 """Projections and keyed loads checked against plain-Python expectations."""
 
 import json
+
 import pytest
 from pyspark.sql import functions as F
 
